@@ -25,6 +25,10 @@ from paddock.sinks import files
 from paddock.sources.deliveries import LineTables
 
 
+# Changes whenever the stored layout changes, so older lakehouses are not reused.
+LAYOUT_VERSION = "2"
+
+
 def delivery_dates(source: LineTables) -> list[str]:
     """Dates of every delivery, in order.
 
@@ -38,7 +42,7 @@ def delivery_dates(source: LineTables) -> list[str]:
 def _fingerprint(spark: SparkSession, raw_dir: str) -> str:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [raw_dir.rstrip("/")]
+    parts = [LAYOUT_VERSION, raw_dir.rstrip("/")]
     for name in DATASETS:
         p = jvm.org.apache.hadoop.fs.Path(f"{raw_dir.rstrip('/')}/{name}.parquet")
         st = p.getFileSystem(conf).getFileStatus(p)
@@ -51,7 +55,7 @@ def loaded_lakehouse(spark: SparkSession, raw_dir: str, root: str | None = None)
     base = root or f"{files.shared_root(spark)}/paddock"
     lake = Lakehouse(spark, f"{base}/lake-{_fingerprint(spark, raw_dir)}")
     marker = f"{lake.root}/_LOADED"
-    if files.read_text(spark, marker) is None:
+    if files.read_text(spark, marker) is None or not _complete(lake):
         source = LineTables(spark, raw_dir)
         load_deliveries(lake, source, delivery_dates(source), reset=True)
         P.build_calculated_race_results(lake)
@@ -63,6 +67,13 @@ def loaded_lakehouse(spark: SparkSession, raw_dir: str, root: str | None = None)
     return lake
 
 
+def _complete(lake: Lakehouse) -> bool:
+    from paddock.plans.pipeline import PRESENTATION_TABLES
+    wanted = [(PROCESSED, t) for t in DATASETS] + [
+        (PRESENTATION, t) for t in PRESENTATION_TABLES + ("calculated_race_results",)]
+    return all(lake.exists(layer, t) for layer, t in wanted)
+
+
 def processed(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     return loaded_lakehouse(spark, raw_dir).read(PROCESSED, table)
 
@@ -81,19 +92,27 @@ def race_results(spark: SparkSession, raw_dir: str) -> DataFrame:
     return P.read_race_results(loaded_lakehouse(spark, raw_dir))
 
 
+DRIVER_STANDINGS_COLUMNS = ("race_year", "driver_name", "driver_nationality", "total_points",
+                            "wins", "rank")
+CONSTRUCTOR_STANDINGS_COLUMNS = ("race_year", "team", "total_points", "wins", "rank")
+CALCULATED_COLUMNS = ("race_year", "team_name", "driver_name", "position", "points",
+                      "calculated_points")
+
+
 def driver_standings(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Drivers' season standings, maintained per delivery for touched seasons."""
-    return presentation(spark, raw_dir, "driver_standings")
+    return presentation(spark, raw_dir, "driver_standings").select(*DRIVER_STANDINGS_COLUMNS)
 
 
 def constructor_standings(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Teams' season standings, maintained per delivery for touched seasons."""
-    return presentation(spark, raw_dir, "constructor_standings")
+    return presentation(spark, raw_dir, "constructor_standings").select(
+        *CONSTRUCTOR_STANDINGS_COLUMNS)
 
 
 def calculated_race_results(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Era-neutral scores of every top-ten finish, built whole."""
-    return _calc(spark, raw_dir)
+    return _calc(spark, raw_dir).select(*CALCULATED_COLUMNS)
 
 
 def calculated_race_results_merge(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -157,3 +176,359 @@ def season_champions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The drivers' champion of every season; level champions are all kept."""
     return (driver_standings(spark, raw_dir).where(F.col("rank") == 1)
             .select("race_year", "driver_name", "driver_nationality", "total_points", "wins"))
+
+
+# -- loads ---------------------------------------------------------------------
+def _fresh_lake(spark: SparkSession, name: str) -> Lakehouse:
+    return Lakehouse(spark, files.unique_child(f"{files.shared_root(spark)}/paddock", name))
+
+
+def ingest_dataset(spark: SparkSession, source, dataset: str, file_dates=None,
+                   data_source: str = "feed", lake: Lakehouse | None = None) -> DataFrame:
+    """Loads every delivery of one dataset in date order into a fresh processed table."""
+    from paddock.plans.ingest import Batch, ingest
+    lake = lake or _fresh_lake(spark, f"ingest-{dataset}")
+    lake.create_layers()
+    dates = file_dates or delivery_dates(source if isinstance(source, LineTables) else None)
+    for d in sorted(dates):
+        ingest(lake, source, dataset, Batch(d, data_source))
+    return lake.read(PROCESSED, dataset)
+
+
+def _ingest_lines(dataset: str):
+    def job(spark: SparkSession, raw_dir: str) -> DataFrame:
+        return ingest_dataset(spark, LineTables(spark, raw_dir), dataset)
+    job.__name__ = f"ingest_{dataset}"
+    job.__doc__ = f"Loads every delivery of {dataset} in date order into the processed layer."
+    return job
+
+
+ingest_circuits = _ingest_lines("circuits")
+ingest_races = _ingest_lines("races")
+ingest_constructors = _ingest_lines("constructors")
+ingest_drivers = _ingest_lines("drivers")
+ingest_results = _ingest_lines("results")
+ingest_pit_stops = _ingest_lines("pit_stops")
+ingest_lap_times = _ingest_lines("lap_times")
+ingest_qualifying = _ingest_lines("qualifying")
+
+
+def load_all_deliveries(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Runs every delivery end to end into empty layers; final table sizes."""
+    from paddock.plans.pipeline import table_sizes
+    lake = _fresh_lake(spark, "load-all")
+    source = LineTables(spark, raw_dir)
+    load_deliveries(lake, source, delivery_dates(source), reset=True)
+    return table_sizes(lake)
+
+
+def full_reload(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Drops both layers (even half-written ones), recreates them empty and reloads all."""
+    from paddock.plans.pipeline import table_sizes
+    lake = Lakehouse(spark, lake_root) if lake_root else _fresh_lake(spark, "reload")
+    source = LineTables(spark, raw_dir)
+    load_deliveries(lake, source, delivery_dates(source), reset=True)
+    return table_sizes(lake)
+
+
+def replay_latest_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Loads every delivery, runs the latest one a second time, returns the standings."""
+    from paddock.plans.pipeline import run_delivery
+    lake = _fresh_lake(spark, "replay")
+    source = LineTables(spark, raw_dir)
+    dates = delivery_dates(source)
+    load_deliveries(lake, source, dates, reset=True)
+    run_delivery(lake, source, dates[-1])
+    return lake.read(PRESENTATION, "driver_standings").select(*DRIVER_STANDINGS_COLUMNS)
+
+
+# -- racing reports ------------------------------------------------------------
+def _current_races(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return processed(spark, raw_dir, "races")
+
+
+def pit_stop_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.racing import pit_stop_summary as f
+    return f(processed(spark, raw_dir, "pit_stops"))
+
+
+def fastest_lap_per_race(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.racing import fastest_lap_per_race as f
+    return f(processed(spark, raw_dir, "lap_times"))
+
+
+def laps_led_by_season(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.racing import laps_led_by_season as f
+    return f(processed(spark, raw_dir, "lap_times"), _current_races(spark, raw_dir))
+
+
+def positions_gained(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.racing import positions_gained as f
+    return f(processed(spark, raw_dir, "results"))
+
+
+def teammate_head_to_head(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.racing import teammate_head_to_head as f
+    return f(processed(spark, raw_dir, "results"))
+
+
+def championship_progression(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.racing import championship_progression as f
+    return f(processed(spark, raw_dir, "results"), _current_races(spark, raw_dir))
+
+
+def circuit_winners(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.racing import circuit_winners as f
+    return f(processed(spark, raw_dir, "results"), _current_races(spark, raw_dir))
+
+
+def driver_career_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.racing import driver_career_summary as f
+    return f(processed(spark, raw_dir, "results"), _current_races(spark, raw_dir),
+             processed(spark, raw_dir, "drivers"))
+
+
+# -- validation ----------------------------------------------------------------
+QUALITY = "quality"
+
+
+def _quarantine(spark: SparkSession, raw_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Writes flagged rows to the lakehouse's quality layer and returns the stored table."""
+    lake = loaded_lakehouse(spark, raw_dir)
+    path = f"{lake.root}/{QUALITY}/{name}"
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def results_lap_count_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.quality import results_lap_count_check as f
+    return f(processed(spark, raw_dir, "results"), processed(spark, raw_dir, "lap_times"))
+
+
+def orphan_results_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.quality import orphan_results
+    rows = orphan_results(processed(spark, raw_dir, "results"), _current_races(spark, raw_dir),
+                          processed(spark, raw_dir, "drivers"),
+                          processed(spark, raw_dir, "constructors"))
+    return _quarantine(spark, raw_dir, "orphan_results", rows)
+
+
+def lap_times_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.quality import lap_times_quarantine as f
+    return _quarantine(spark, raw_dir, "lap_times", f(processed(spark, raw_dir, "lap_times")))
+
+
+def race_results_duplicate_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.quality import race_results_duplicate_keys as f
+    return f(race_results(spark, raw_dir))
+
+
+# -- exploration -----------------------------------------------------------------
+def races_2019_early_rounds(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.explore import races_in_rounds
+    return races_in_rounds(_current_races(spark, raw_dir), 2019, 5)
+
+
+def circuit_races_2019(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.explore import circuit_races
+    return circuit_races(_current_races(spark, raw_dir), processed(spark, raw_dir, "circuits"), 2019)
+
+
+def circuits_with_2019_races(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.explore import circuits_with_races
+    return circuits_with_races(_current_races(spark, raw_dir),
+                               processed(spark, raw_dir, "circuits"), 2019)
+
+
+def circuits_having_races_2019(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.explore import circuits_having_races
+    return circuits_having_races(_current_races(spark, raw_dir),
+                                 processed(spark, raw_dir, "circuits"), 2019)
+
+
+def race_results_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.explore import race_results_summary as f
+    return f(race_results(spark, raw_dir))
+
+
+def driver_points_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.explore import driver_points_by_year as f
+    return f(race_results(spark, raw_dir))
+
+
+def driver_rank_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.explore import driver_rank_by_year as f
+    return f(race_results(spark, raw_dir))
+
+
+def results_rows_per_race(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.explore import rows_per_value
+    return rows_per_value(processed(spark, raw_dir, "results"), "race_id")
+
+
+def results_column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.explore import column_profile
+    return column_profile(processed(spark, raw_dir, "results"))
+
+
+def register_raw_tables(spark: SparkSession, raw_dir: str, file_date: str = "2021-03-21",
+                        database: str = "raw") -> DataFrame:
+    """Exposes one delivery's eight raw datasets to SQL and counts their lines."""
+    from paddock.sources.deliveries import register_raw_tables as f
+    return f(spark, LineTables(spark, raw_dir), file_date, database)
+
+
+# -- table history ---------------------------------------------------------------
+def _merged_drivers(spark: SparkSession, raw_dir: str, file_date: str = "2021-03-28"):
+    from paddock.operators.history import TrackedTable
+    from paddock.plans.driver_history import run_merge_days
+    table = TrackedTable(spark, files.unique_child(f"{files.shared_root(spark)}/paddock",
+                                                   "driver-merge"), ["driverId"])
+    return run_merge_days(table, LineTables(spark, raw_dir).read("drivers", file_date))
+
+
+def driver_merge_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Three daily driver extracts merged by id, with created and updated dates."""
+    return _merged_drivers(spark, raw_dir).current()
+
+
+def change_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The versions of the merged drivers table with operation and row counts."""
+    return _merged_drivers(spark, raw_dir).history()
+
+
+def drivers_as_of_version(spark: SparkSession, raw_dir: str, version: int = 2) -> DataFrame:
+    return _merged_drivers(spark, raw_dir).as_of_version(version)
+
+
+def drivers_as_of_timestamp(spark: SparkSession, raw_dir: str, ts=None) -> DataFrame:
+    """The merged drivers table as of a time (by default the commit time of version 2)."""
+    table = _merged_drivers(spark, raw_dir)
+    if ts is None:
+        ts = table.history().where(F.col("version") == 2).first()["changed_at"]
+    return table.as_of_timestamp(ts)
+
+
+def restore_deleted_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Deletes the lowest driverId (a version), then restores version 3's missing rows."""
+    table = _merged_drivers(spark, raw_dir)
+    before = table.current_version()
+    lowest = table.current().agg(F.min("driverId")).first()[0]
+    table.delete(F.col("driverId") == F.lit(lowest))
+    table.restore_missing(before)
+    return table.current()
+
+
+def expire_history(spark: SparkSession, raw_dir: str, retention_hours: float = 0) -> DataFrame:
+    """Expires history older than the retention; the current rows stay readable."""
+    table = _merged_drivers(spark, raw_dir)
+    table.expire(retention_hours=retention_hours)
+    return table.current()
+
+
+def start_history(spark: SparkSession, raw_dir: str, file_date: str = "2021-04-04") -> DataFrame:
+    """Turns the processed drivers table into a tracked table; its version-0 rows."""
+    from paddock.operators.history import CHANGE, VERSION, TrackedTable
+    from paddock.plans.ingest import Batch, processed_rows
+    plain = processed_rows(LineTables(spark, raw_dir).read("drivers", file_date), "drivers",
+                           Batch(file_date)).drop("ingestion_date")
+    table = TrackedTable(spark, files.unique_child(f"{files.shared_root(spark)}/paddock",
+                                                   "drivers-history"), ["driver_id"]).start(plain)
+    return (table.changes().where(F.col(VERSION) == 0)
+            .select(*plain.columns, F.col(VERSION).alias("version"),
+                    F.col(CHANGE).alias("change")))
+
+
+# -- row changes on a results delivery ---------------------------------------------
+def _results_table(spark: SparkSession, raw_dir: str, file_date: str, name: str):
+    """The delivery's results lines, repeats included, stored as a table by race."""
+    lines = LineTables(spark, raw_dir).read("results", file_date)
+    path = files.unique_child(f"{files.shared_root(spark)}/paddock", name)
+    lines.write.partitionBy("raceId").parquet(path)
+    return path
+
+
+def _source_order(df: DataFrame) -> DataFrame:
+    from paddock.schemas import SOURCE_SCHEMAS
+    return df.select(*SOURCE_SCHEMAS["results"].fieldNames())
+
+
+def results_points_update(spark: SparkSession, raw_dir: str,
+                          file_date: str = "2021-03-28") -> DataFrame:
+    """Rewrites points of top-ten results to 11 - position, in place."""
+    from paddock.functions.racing import position_points
+    from paddock.sinks import tables
+    path = _results_table(spark, raw_dir, file_date, "results-update")
+    tables.update_table(spark, path, F.col("position") <= 10,
+                        {"points": position_points(F.col("position"))}, "raceId",
+                        f"{path}_staging")
+    return _source_order(spark.read.parquet(path))
+
+
+def results_top10_delete(spark: SparkSession, raw_dir: str,
+                         file_date: str = "2021-03-28") -> DataFrame:
+    """Deletes top-ten results; rows with an unknown position stay."""
+    from paddock.sinks import tables
+    path = _results_table(spark, raw_dir, file_date, "results-delete")
+    tables.delete_from_table(spark, path, F.col("position") <= 10, "raceId", f"{path}_staging")
+    return _source_order(spark.read.parquet(path))
+
+
+def results_by_constructor_partitions(spark: SparkSession, raw_dir: str,
+                                      file_date: str = "2021-03-28") -> DataFrame:
+    """Writes a results delivery partitioned by team and lists the partitions' sizes."""
+    from paddock.plans.explore import rows_per_value
+    lines = LineTables(spark, raw_dir).read("results", file_date)
+    path = files.unique_child(f"{files.shared_root(spark)}/paddock", "results-by-team")
+    lines.repartition("constructorId").write.partitionBy("constructorId").parquet(path)
+    return rows_per_value(spark.read.parquet(path), "constructorId", "constructor_id")
+
+
+def results_overwrite_races(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Loads results by replacing whole race partitions instead of merging."""
+    from paddock.plans.ingest import Batch, processed_rows
+    from paddock.sinks import tables
+    source = LineTables(spark, raw_dir)
+    path = files.unique_child(f"{files.shared_root(spark)}/paddock", "results-by-race")
+    for d in delivery_dates(source):
+        rows = processed_rows(source.read("results", d), "results", Batch(d))
+        if files.exists(spark, path):
+            tables.replace_partitions(spark, rows, path, "race_id", f"{path}_staging")
+        else:
+            tables.overwrite(rows, path, "race_id")
+    return spark.read.parquet(path).select(*RESULTS_COLUMNS)
+
+
+RESULTS_COLUMNS = ("result_id", "race_id", "driver_id", "constructor_id", "number", "grid", "position",
+            "position_text", "position_order", "points", "laps", "time", "milliseconds",
+            "fastest_lap", "rank", "fastest_lap_time", "fastest_lap_speed", "ingestion_date",
+            "data_source", "file_date")
+
+
+# -- views and external tables -------------------------------------------------------
+def season_results_views(spark: SparkSession, raw_dir: str, race_year: int = 2020) -> DataFrame:
+    """Session, application-wide and catalog views of one season's race results."""
+    lake = loaded_lakehouse(spark, raw_dir)
+    lake.register(PRESENTATION, "race_results", partitioned=True)
+    season = P.read_race_results(lake).where(F.col("race_year") == race_year)
+    season.createOrReplaceTempView("season_race_results")
+    season.createOrReplaceGlobalTempView("season_race_results")
+    cols = ", ".join(P.RACE_RESULTS_COLUMNS + ("created_date",))
+    spark.sql(f"CREATE OR REPLACE VIEW {lake.database(PRESENTATION)}.season_race_results AS "
+              f"SELECT {cols} FROM {lake.database(PRESENTATION)}.race_results "
+              f"WHERE race_year = {int(race_year)}")
+    return spark.table(f"{lake.database(PRESENTATION)}.season_race_results")
+
+
+def external_race_results(spark: SparkSession, raw_dir: str, folder: str | None = None,
+                          table: str = "race_results_external") -> DataFrame:
+    """Race results kept as an external table whose files outlive dropping it."""
+    rr = race_results(spark, raw_dir)
+    folder = folder or files.unique_child(f"{files.shared_root(spark)}/paddock", "external")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    rr.write.option("path", folder).format("parquet").saveAsTable(table)
+    spark.sql(f"DROP TABLE {table}")
+    if not files.exists(spark, folder):
+        raise RuntimeError(f"dropping external table {table} removed {folder}")
+    spark.catalog.createTable(table, path=folder, source="parquet")
+    return spark.table(table)

@@ -79,10 +79,21 @@ class Lakehouse:
         for layer in LAYERS:
             db = self.database(layer)
             if reset:
-                self.spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
                 self._new_generation(layer)
+                self._drop_tables(db)
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.layer_path(layer)}'")
+            self.spark.sql(f"ALTER DATABASE {db} SET LOCATION '{self.layer_path(layer)}'")
+
+    def _drop_tables(self, db: str) -> None:
+        # Tables are external (registered over their folders), so dropping them
+        # removes only catalog entries.  The database itself is kept: dropping
+        # it would delete its location folder.
+        if not self.spark.catalog.databaseExists(db):
+            return
+        for t in self.spark.catalog.listTables(db):
+            kind = "VIEW" if t.tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} IF EXISTS {db}.{t.name}")
 
     def exists(self, layer: str, table: str) -> bool:
         return files.exists(self.spark, self.path(layer, table))
@@ -93,10 +104,19 @@ class Lakehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} "
                        f"LOCATION '{self.layer_path(layer)}'")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if not self.exists(layer, table):
+            return
         self.spark.catalog.createTable(name, path=self.path(layer, table), source="parquet")
         if partitioned:
             self.spark.catalog.recoverPartitions(name)
 
+    def register_all(self, tables: dict[str, tuple[str, ...]],
+                     partitioned: tuple[str, ...] = ()) -> None:
+        """Registers every written table of each layer in the catalog."""
+        for layer, names in tables.items():
+            for name in names:
+                self.register(layer, name, partitioned=name in partitioned)
+
     def read(self, layer: str, table: str) -> DataFrame:
         """Current rows of a table, without storage-only partition columns."""
         df = self.spark.read.parquet(self.path(layer, table))

@@ -164,7 +164,5 @@ def ingest(lake: Lakehouse, source, dataset: str, batch: Batch) -> None:
         rows = rows.withColumn(RACE_BUCKET, race_bucket(lake, F.col("race_id")))
         tables.upsert_table(lake.spark, rows, path, spec.keys, RACE_BUCKET, lake.staging,
                             check_unique=False)
-        lake.register(PROCESSED, dataset, partitioned=True)
     else:
         tables.overwrite(rows, path)
-        lake.register(PROCESSED, dataset)

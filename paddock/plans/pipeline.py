@@ -20,6 +20,8 @@ from paddock.plans import presentation as P
 from paddock.plans.ingest import Batch, ingest
 from paddock.schemas import DATASETS
 
+FACTS = ("results", "pit_stops", "lap_times", "qualifying")
+
 PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings",
                        "calculated_race_results_merge")
 
@@ -32,6 +34,14 @@ def run_delivery(lake: Lakehouse, source, file_date: str, data_source: str = "fe
         ingest(lake, source, dataset, batch)
     if not ingest_only:
         refresh_presentation(lake, batch)
+    register_tables(lake)
+
+
+def register_tables(lake: Lakehouse) -> None:
+    """Points the catalog at every table the lakehouse has written."""
+    lake.register_all({PROCESSED: DATASETS,
+                       PRESENTATION: PRESENTATION_TABLES + ("calculated_race_results",)},
+                      partitioned=FACTS + PRESENTATION_TABLES + ("calculated_race_results",))
 
 
 def refresh_presentation(lake: Lakehouse, batch: Batch) -> None:

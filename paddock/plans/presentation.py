@@ -70,8 +70,7 @@ def refresh_race_results(lake: Lakehouse, batch: Batch) -> None:
     tables.upsert_table(lake.spark, rows, lake.path(PRESENTATION, "race_results"),
                         ["race_id", "driver_name"], "race_year", lake.staging,
                         check_unique=False)
-    lake.register(PRESENTATION, "race_results", partitioned=True)
-
+    
 
 def read_race_results(lake: Lakehouse) -> DataFrame:
     df = lake.read(PRESENTATION, "race_results")
@@ -116,7 +115,6 @@ def refresh_standings(lake: Lakehouse, batch: Batch) -> None:
         rows = standings(staged, group)
         tables.upsert_table(lake.spark, rows, lake.path(PRESENTATION, table), key, "race_year",
                             lake.staging, check_unique=False)
-        lake.register(PRESENTATION, table, partitioned=True)
     files.remove_own(lake.spark, stage_path)
 
 
@@ -189,4 +187,3 @@ def refresh_calculated_merge(lake: Lakehouse, batch: Batch) -> None:
     tables.merge_table(lake.spark, src, lake.path(PRESENTATION, "calculated_race_results_merge"),
                        ["driver_id", "race_id"], update, insert, RACE_BUCKET, lake.staging,
                        lambda: _empty_calculated(lake))
-    lake.register(PRESENTATION, "calculated_race_results_merge", partitioned=True)

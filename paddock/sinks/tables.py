@@ -84,15 +84,15 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequen
     """
     if check_unique:
         M.check_unique_keys(source, keys)
-    staged, stage_path = stage(spark, source, staging_root)
     if not files.exists(spark, path):
-        overwrite(staged, path, partition_by)
-    else:
-        target = spark.read.parquet(path)
-        touched = staged.select(partition_by).distinct()
-        current = touched_rows(spark, target, touched, partition_by)
-        merged = M.upsert(current, staged.select(*target.columns), keys)
-        replace_partitions(spark, merged, path, partition_by, staging_root)
+        overwrite(source, path, partition_by)
+        return
+    staged, stage_path = stage(spark, source, staging_root)
+    target = spark.read.parquet(path)
+    touched = staged.select(partition_by).distinct()
+    current = touched_rows(spark, target, touched, partition_by)
+    merged = M.upsert(current, staged.select(*target.columns), keys)
+    replace_partitions(spark, merged, path, partition_by, staging_root)
     files.remove_own(spark, stage_path)
 
 

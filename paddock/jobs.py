@@ -26,7 +26,7 @@ from paddock.sources.deliveries import LineTables
 
 
 # Changes whenever the stored layout changes, so older lakehouses are not reused.
-LAYOUT_VERSION = "2"
+LAYOUT_VERSION = "5"
 
 
 def delivery_dates(source: LineTables) -> list[str]:
@@ -532,3 +532,27 @@ def external_race_results(spark: SparkSession, raw_dir: str, folder: str | None
         raise RuntimeError(f"dropping external table {table} removed {folder}")
     spark.catalog.createTable(table, path=folder, source="parquet")
     return spark.table(table)
+
+
+# -- estimates, graph and model --------------------------------------------------------
+def approx_distinct_drivers_per_season(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.modeling import approx_distinct_drivers_per_season as f
+    return f(processed(spark, raw_dir, "results"), _current_races(spark, raw_dir))
+
+
+def approx_lap_time_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.modeling import approx_lap_time_quantiles as f
+    return f(processed(spark, raw_dir, "lap_times"), _current_races(spark, raw_dir))
+
+
+def teammate_components(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.modeling import teammate_components as f
+    lake = loaded_lakehouse(spark, raw_dir)
+    return f(spark, lake.read(PROCESSED, "results"),
+             files.unique_child(lake.staging, "components"))
+
+
+def predict_points_finish(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.modeling import predict_points_finish as f
+    return f(processed(spark, raw_dir, "results"), processed(spark, raw_dir, "qualifying"),
+             _current_races(spark, raw_dir))

@@ -140,3 +140,166 @@ GROUP BY race_year, {by}"""
 
 TOP_DRIVERS_BY_YEAR_SQL = _top_by_year("driver_name", 50, "driver_rank", 10)
 TOP_TEAMS_BY_YEAR_SQL = _top_by_year("team_name", 100, "rank_team", 5)
+
+
+def _latest_per_key(table: str, keys: str) -> str:
+    """Processed rows of a fact table: per key, the row of the latest delivery."""
+    return f"""(SELECT * EXCLUDE (latest) FROM (
+  SELECT *, max(file_date) OVER (PARTITION BY {keys}) AS latest
+  FROM (SELECT DISTINCT * FROM {table})) WHERE file_date = latest)"""
+
+
+PIT_STOPS = _latest_per_key("pit_stops", "raceId, driverId, stop")
+LAP_TIMES = _latest_per_key("lap_times", "raceId, driverId, lap")
+
+PIT_STOP_SUMMARY_SQL = f"""
+SELECT raceId AS race_id, driverId AS driver_id, count(*) AS stops,
+       CAST(sum(milliseconds) AS BIGINT) AS total_ms, max(milliseconds) AS longest_ms
+FROM {PIT_STOPS} GROUP BY ALL"""
+
+FASTEST_LAP_PER_RACE_SQL = f"""
+WITH l AS {LAP_TIMES}
+SELECT raceId AS race_id, driverId AS driver_id, lap, milliseconds, time
+FROM l WHERE milliseconds = (SELECT min(milliseconds) FROM l l2 WHERE l2.raceId = l.raceId)"""
+
+LAPS_LED_BY_SEASON_SQL = "WITH " + PROCESSED_RESULTS + f""",
+l AS {LAP_TIMES}
+SELECT r.year AS race_year, l.driverId AS driver_id, count(*) AS laps_led,
+       count(DISTINCT l.raceId) AS races_led
+FROM l JOIN cur_races r ON r.raceId = l.raceId WHERE l.position = 1 GROUP BY ALL"""
+
+POSITIONS_GAINED_SQL = "WITH " + PROCESSED_RESULTS + """
+SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, grid, position,
+       grid - position AS gained
+FROM processed_results WHERE position IS NOT NULL AND grid > 0"""
+
+TEAMMATE_HEAD_TO_HEAD_SQL = "WITH " + PROCESSED_RESULTS + """,
+c AS (SELECT raceId, constructorId, driverId, position FROM processed_results
+      WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND constructorId IS NOT NULL
+        AND position IS NOT NULL)
+SELECT a.constructorId AS constructor_id, a.driverId AS driver_a, b.driverId AS driver_b,
+       count(*) AS races, CAST(count(*) FILTER (WHERE a.position < b.position) AS BIGINT)
+       AS a_ahead, CAST(count(*) FILTER (WHERE b.position < a.position) AS BIGINT) AS b_ahead
+FROM c a JOIN c b ON a.raceId = b.raceId AND a.constructorId = b.constructorId
+ AND a.driverId < b.driverId
+GROUP BY ALL"""
+
+CHAMPIONSHIP_PROGRESSION_SQL = "WITH " + PROCESSED_RESULTS + """,
+p AS (SELECT res.raceId AS race_id, res.driverId AS driver_id, r.year AS race_year, r.round,
+             CAST(sum(res.points) AS DOUBLE) AS race_points
+      FROM processed_results res JOIN cur_races r ON r.raceId = res.raceId
+      WHERE res.driverId IS NOT NULL GROUP BY ALL)
+SELECT *, sum(race_points) OVER (PARTITION BY driver_id, race_year ORDER BY round NULLS FIRST, race_id
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points FROM p"""
+
+CIRCUIT_WINNERS_SQL = "WITH " + PROCESSED_RESULTS + """
+SELECT r.circuitId AS circuit_id, res.driverId AS driver_id, count(*) AS wins,
+       min(r.year) AS first_year, max(r.year) AS last_year
+FROM processed_results res JOIN cur_races r ON r.raceId = res.raceId
+WHERE res.position = 1 AND res.driverId IS NOT NULL GROUP BY ALL"""
+
+DRIVER_CAREER_SUMMARY_SQL = "WITH " + PROCESSED_RESULTS + """
+SELECT d.driverId AS driver_id, d.name.forename || ' ' || d.name.surname AS name,
+       min(r.year) AS first_season, max(r.year) AS last_season, count(*) AS starts,
+       CAST(count(*) FILTER (WHERE res.position = 1) AS BIGINT) AS wins,
+       CAST(count(*) FILTER (WHERE res.position <= 3) AS BIGINT) AS podiums,
+       CAST(sum(res.points) AS DOUBLE) AS points
+FROM processed_results res JOIN cur_races r ON r.raceId = res.raceId
+JOIN cur_drivers d ON d.driverId = res.driverId GROUP BY ALL"""
+
+RESULTS_LAP_COUNT_CHECK_SQL = "WITH " + PROCESSED_RESULTS + f""",
+l AS {LAP_TIMES},
+n AS (SELECT raceId, driverId, count(DISTINCT lap) AS lap_rows FROM l GROUP BY ALL)
+SELECT res.resultId AS result_id, res.raceId AS race_id, res.driverId AS driver_id, res.laps,
+       CAST(coalesce(n.lap_rows, 0) AS BIGINT) AS lap_rows
+FROM processed_results res LEFT JOIN n ON n.raceId = res.raceId AND n.driverId = res.driverId
+WHERE res.raceId IS NOT NULL AND res.driverId IS NOT NULL AND res.laps IS NOT NULL
+  AND res.raceId IN (SELECT raceId FROM l) AND res.laps <> coalesce(n.lap_rows, 0)"""
+
+ORPHAN_RESULTS_QUARANTINE_SQL = "WITH " + PROCESSED_RESULTS + """
+SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id,
+       constructorId AS constructor_id,
+       CASE WHEN raceId IS NULL OR raceId NOT IN (SELECT raceId FROM cur_races) THEN 'race'
+            WHEN driverId IS NULL OR driverId NOT IN (SELECT driverId FROM cur_drivers)
+              THEN 'driver'
+            ELSE 'constructor' END AS reason
+FROM processed_results
+WHERE raceId IS NULL OR raceId NOT IN (SELECT raceId FROM cur_races)
+   OR driverId IS NULL OR driverId NOT IN (SELECT driverId FROM cur_drivers)
+   OR constructorId IS NULL OR constructorId NOT IN (SELECT constructorId FROM cur_constructors)"""
+
+LAP_TIMES_QUARANTINE_SQL = f"""
+WITH l AS {LAP_TIMES},
+p AS (SELECT *, regexp_matches(coalesce(time, ''), '^[0-9]+:[0-5][0-9][.][0-9]{{3}}$') AS ok
+      FROM l)
+SELECT raceId AS race_id, driverId AS driver_id, lap, time, milliseconds,
+       CASE WHEN milliseconds IS NULL THEN 'missing' WHEN NOT ok THEN 'format'
+            ELSE 'mismatch' END AS reason
+FROM p
+WHERE milliseconds IS NULL OR NOT ok
+   OR CAST(split_part(time, ':', 1) AS BIGINT) * 60000
+      + CAST(replace(split_part(time, ':', 2), '.', '') AS BIGINT) <> milliseconds"""
+
+RACE_RESULTS_DUPLICATE_KEYS_SQL = "WITH " + RACE_RESULTS + """
+SELECT race_id, driver_name, count(*) AS row_count FROM race_results GROUP BY ALL
+HAVING count(*) > 1"""
+
+RACES_2019_EARLY_ROUNDS_SQL = "WITH " + PROCESSED_RESULTS + f"""
+SELECT raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name,
+       {RACE_TIMESTAMP.replace('ra.', '')} AS race_timestamp
+FROM cur_races WHERE year = 2019 AND round <= 5"""
+
+CIRCUIT_RACES_2019_SQL = "WITH " + PROCESSED_RESULTS + """
+SELECT c.name AS circuit_name, c.location, c.country, r.raceId AS race_id,
+       r.name AS race_name, r.round
+FROM cur_circuits c JOIN cur_races r ON r.circuitId = c.circuitId WHERE r.year = 2019"""
+
+CIRCUITS_WITH_2019_RACES_SQL = "WITH " + PROCESSED_RESULTS + """
+SELECT c.circuitId AS circuit_id, c.name AS circuit_name, c.location, c.country,
+       r.raceId AS race_id, r.name AS race_name, r.round
+FROM cur_circuits c LEFT JOIN (SELECT * FROM cur_races WHERE year = 2019) r
+  ON r.circuitId = c.circuitId"""
+
+CIRCUITS_HAVING_RACES_2019_SQL = "WITH " + PROCESSED_RESULTS + """
+SELECT circuitId AS circuit_id, circuitRef AS circuit_ref, name, location, country,
+       lat AS latitude, lng AS longitude, alt AS altitude
+FROM cur_circuits WHERE circuitId IN (SELECT circuitId FROM cur_races WHERE year = 2019)"""
+
+RACE_RESULTS_SUMMARY_SQL = "WITH " + RACE_RESULTS + """
+SELECT CAST(sum(points) AS DOUBLE) AS total_points, count(DISTINCT race_name) AS distinct_races,
+       count(*) AS rows, count(DISTINCT driver_name) AS drivers FROM race_results"""
+
+DRIVER_POINTS_BY_YEAR_SQL = "WITH " + RACE_RESULTS + """
+SELECT race_year, driver_name, CAST(sum(points) AS DOUBLE) AS total_points,
+       count(DISTINCT race_name) AS number_of_races FROM race_results GROUP BY ALL"""
+
+DRIVER_RANK_BY_YEAR_SQL = f"""
+SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC) AS INTEGER)
+       AS driver_rank FROM ({DRIVER_POINTS_BY_YEAR_SQL})"""
+
+RESULTS_ROWS_PER_RACE_SQL = "WITH " + PROCESSED_RESULTS + """
+SELECT raceId AS race_id, count(*) AS row_count FROM processed_results GROUP BY ALL"""
+
+AFFECTED_SEASONS_SQL = "WITH " + RACE_RESULTS + """
+SELECT * FROM race_results WHERE race_year IN
+  (SELECT race_year FROM race_results WHERE file_date = '2021-04-04')"""
+
+REGISTER_RAW_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS dataset, count(*) AS row_count FROM {t} WHERE file_date = '2021-03-21'"
+    for t in ("circuits", "races", "constructors", "drivers", "results", "pit_stops",
+              "lap_times", "qualifying"))
+
+RESULTS_BY_CONSTRUCTOR_PARTITIONS_SQL = """
+SELECT constructorId AS constructor_id, count(*) AS row_count FROM results
+WHERE file_date = '2021-03-28' GROUP BY ALL"""
+
+RESULTS_TOP10_DELETE_SQL = """
+SELECT * EXCLUDE (file_date) FROM results
+WHERE file_date = '2021-03-28' AND NOT coalesce(position <= 10, false)"""
+
+RESULTS_POINTS_UPDATE_SQL = """
+SELECT * EXCLUDE (file_date, points),
+       CASE WHEN position <= 10 THEN CAST(11 - position AS FLOAT) ELSE points END AS points
+FROM results WHERE file_date = '2021-03-28'"""
+
+PIT_STOPS_TABLE = PIT_STOPS

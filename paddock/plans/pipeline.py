@@ -45,8 +45,8 @@ def register_tables(lake: Lakehouse) -> None:
 
 
 def refresh_presentation(lake: Lakehouse, batch: Batch) -> None:
-    P.refresh_race_results(lake, batch)
-    P.refresh_standings(lake, batch)
+    seasons = P.refresh_race_results(lake, batch)
+    P.refresh_standings(lake, seasons)
     P.refresh_calculated_merge(lake, batch)
 
 

@@ -60,28 +60,55 @@ def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
                     F.col("res.file_date").alias("file_date")))
 
 
-def refresh_race_results(lake: Lakehouse, batch: Batch) -> None:
-    """Upserts one delivery's race results; rows of earlier deliveries stay as they are."""
+def refresh_race_results(lake: Lakehouse, batch: Batch) -> DataFrame:
+    """Upserts one delivery's race results; rows of earlier deliveries stay as they are.
+
+    Returns the seasons the delivery touched (staged, one row per season):
+    those of its new rows and those of the stored rows they replace, since a
+    corrected race can move a result to another season.
+    """
     results = lake.read(PROCESSED, "results").where(F.col("file_date") == batch.file_date)
     rows = race_results(results, lake.read(PROCESSED, "races"), lake.read(PROCESSED, "circuits"),
                         lake.read(PROCESSED, "drivers"), lake.read(PROCESSED, "constructors"))
-    rows = rows.withColumn("created_date", batch.load_time())
-    # Partitioned by season: the standings re-read whole seasons.
-    tables.upsert_table(lake.spark, rows, lake.path(PRESENTATION, "race_results"),
-                        ["race_id", "driver_name"], "race_year", lake.staging,
-                        check_unique=False)
-    
+    rows = (rows.withColumn("created_date", batch.load_time())
+            .withColumn(RACE_BUCKET, race_bucket(lake, F.col("race_id"))))
+    rows, rows_path = tables.stage(lake.spark, rows, lake.staging)
+    path = lake.path(PRESENTATION, "race_results")
+    seasons = rows.select("race_year")
+    if files.exists(lake.spark, path):
+        stored = tables.touched_rows(lake.spark, lake.spark.read.parquet(path),
+                                     rows.select(RACE_BUCKET).distinct(), RACE_BUCKET)
+        replaced = stored.join(rows.select("race_id", "driver_name"),
+                               ["race_id", "driver_name"], "left_semi")
+        seasons = seasons.unionByName(replaced.select("race_year"))
+    seasons, seasons_path = tables.stage(lake.spark, seasons.distinct(), lake.staging)
+    # Partitioned by a range of race ids, a function of the merge key: a race
+    # whose season is corrected later still finds its stored rows.
+    tables.upsert_table(lake.spark, rows, path, ["race_id", "driver_name"], RACE_BUCKET,
+                        lake.staging, check_unique=False)
+    files.remove_own(lake.spark, rows_path)
+    return seasons
+
 
 def read_race_results(lake: Lakehouse) -> DataFrame:
     df = lake.read(PRESENTATION, "race_results")
     return df.select(*RACE_RESULTS_COLUMNS, "created_date")
 
 
-def affected_seasons(race_results_df: DataFrame, file_date: str) -> DataFrame:
-    """Every race result of each season the delivery touched, earlier rows included."""
+def affected_seasons(race_results_df: DataFrame, file_date: str,
+                     null_season: bool = False) -> DataFrame:
+    """Every race result of each season the delivery touched, earlier rows included.
+
+    With ``null_season`` rows whose season is unknown form a season of their
+    own (the standings need it); otherwise a NULL season matches nothing.
+    """
     years = (race_results_df.where(F.col("file_date") == file_date)
-             .select("race_year").distinct())
-    return race_results_df.join(years, "race_year", "left_semi")
+             .select(F.col("race_year").alias("__year")).distinct())
+    if null_season:
+        cond = race_results_df["race_year"].eqNullSafe(years["__year"])
+    else:
+        cond = race_results_df["race_year"] == years["__year"]
+    return race_results_df.join(years, cond, "left_semi")
 
 
 # -- standings ------------------------------------------------------------
@@ -106,15 +133,34 @@ def constructor_standings(race_results_df: DataFrame) -> DataFrame:
     return standings(race_results_df, TEAM_GROUP)
 
 
-def refresh_standings(lake: Lakehouse, batch: Batch) -> None:
-    """Recomputes the seasons the delivery touched and upserts both standings tables."""
-    touched = affected_seasons(read_race_results(lake), batch.file_date)
-    staged, stage_path = tables.stage(lake.spark, touched, lake.staging)
-    for table, group, key in (("driver_standings", DRIVER_GROUP, ["race_year", "driver_name"]),
-                              ("constructor_standings", TEAM_GROUP, ["race_year", "team"])):
+def refresh_standings(lake: Lakehouse, seasons: DataFrame) -> None:
+    """Recomputes the touched seasons of both standings tables and replaces them whole.
+
+    Replacing a season's partition is an upsert on (season, name) that also
+    drops names no longer present, so the table always equals a full
+    recomputation.  A NULL season is a season of its own.
+    """
+    stored = read_race_results(lake)
+    season_rows = stored.join(seasons.select(F.col("race_year").alias("__year")),
+                              stored["race_year"].eqNullSafe(F.col("__year")), "left_semi")
+    staged, stage_path = tables.stage(lake.spark, season_rows, lake.staging)
+    for table, group in (("driver_standings", DRIVER_GROUP),
+                         ("constructor_standings", TEAM_GROUP)):
         rows = standings(staged, group)
-        tables.upsert_table(lake.spark, rows, lake.path(PRESENTATION, table), key, "race_year",
-                            lake.staging, check_unique=False)
+        path = lake.path(PRESENTATION, table)
+        if not files.exists(lake.spark, path):
+            tables.overwrite(rows, path, "race_year")
+            continue
+        tables.replace_partitions(lake.spark, rows, path, "race_year", lake.staging)
+        emptied = seasons.join(staged.select(F.col("race_year").alias("__y")).distinct(),
+                               seasons["race_year"].eqNullSafe(F.col("__y")), "left_anti")
+        gone = [r[0] for r in emptied.collect()]
+        if gone:
+            known = [y for y in gone if y is not None]
+            pred = F.col("race_year").isin(known)
+            if len(known) < len(gone):
+                pred = pred | F.col("race_year").isNull()
+            tables.delete_from_table(lake.spark, path, pred, "race_year", lake.staging)
     files.remove_own(lake.spark, stage_path)
 
 

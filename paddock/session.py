@@ -33,6 +33,7 @@ def local_session(checkpoint_dir: str, cores: int = 8, shuffle_partitions: int =
     spark = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
              .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
              .config("spark.ui.enabled", "false")
+             .config("spark.ui.showConsoleProgress", "false")
              .config("spark.driver.memory", "8g")
              .config("spark.sql.session.timeZone", "UTC")
              .config("spark.checkpoint.dir", checkpoint_dir)

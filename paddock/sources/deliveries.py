@@ -14,6 +14,7 @@ returning the source columns followed by ``file_date``:
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,14 +98,18 @@ def register_raw_tables(spark: SparkSession, source: LineTables | FeedFolders, f
     Registering a later delivery replaces the earlier registration.  Returns
     one row per dataset with the delivery's line count.
     """
+    if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", file_date):
+        raise ValueError(f"not a delivery date: {file_date!r}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    existing = {t.name: t.tableType for t in spark.catalog.listTables(database)}
     counts = []
     for dataset in DATASETS:
         name = f"{database}.{dataset}"
+        if dataset in existing:
+            kind = "VIEW" if existing[dataset] == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} IF EXISTS {name}")
         if isinstance(source, FeedFolders):
             spec = FEED_FILES[dataset]
-            spark.sql(f"DROP VIEW IF EXISTS {name}")
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
             options = {"multiLine": str(spec.multi_line).lower()}
             if spec.fmt == "csv":
                 options["header"] = str(spec.header).lower()
@@ -113,7 +118,6 @@ def register_raw_tables(spark: SparkSession, source: LineTables | FeedFolders, f
                 schema=SOURCE_SCHEMAS[dataset], **options)
             table = spark.table(name).withColumn("file_date", F.lit(file_date))
         else:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
             cols = ", ".join(f"`{f.name}`" for f in line_schema(dataset).fields)
             spark.sql(
                 f"CREATE OR REPLACE VIEW {name} AS SELECT {cols} "

@@ -27,14 +27,16 @@ PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standing
 
 
 def run_delivery(lake: Lakehouse, source, file_date: str, data_source: str = "feed",
-                 now: datetime | None = None, ingest_only: bool = False) -> None:
+                 now: datetime | None = None, ingest_only: bool = False,
+                 register: bool = True) -> None:
     """Loads one delivery end to end: ingestion, then the presentation refresh."""
     batch = Batch(file_date, data_source, now)
     for dataset in DATASETS:
         ingest(lake, source, dataset, batch)
     if not ingest_only:
         refresh_presentation(lake, batch)
-    register_tables(lake)
+    if register:
+        register_tables(lake)
 
 
 def register_tables(lake: Lakehouse) -> None:
@@ -55,7 +57,8 @@ def load_deliveries(lake: Lakehouse, source, file_dates: Sequence[str],
     """Loads deliveries strictly in date order; ``reset`` starts from empty layers."""
     lake.create_layers(reset=reset)
     for d in sorted(file_dates):
-        run_delivery(lake, source, d, data_source)
+        run_delivery(lake, source, d, data_source, register=False)
+    register_tables(lake)
 
 
 def table_sizes(lake: Lakehouse) -> DataFrame:

@@ -85,7 +85,7 @@ def refresh_race_results(lake: Lakehouse, batch: Batch) -> DataFrame:
     # Partitioned by a range of race ids, a function of the merge key: a race
     # whose season is corrected later still finds its stored rows.
     tables.upsert_table(lake.spark, rows, path, ["race_id", "driver_name"], RACE_BUCKET,
-                        lake.staging, check_unique=False)
+                        lake.staging, check_unique=False, source_staged=True)
     files.remove_own(lake.spark, rows_path)
     return seasons
 
@@ -144,6 +144,10 @@ def refresh_standings(lake: Lakehouse, seasons: DataFrame) -> None:
     season_rows = stored.join(seasons.select(F.col("race_year").alias("__year")),
                               stored["race_year"].eqNullSafe(F.col("__year")), "left_semi")
     staged, stage_path = tables.stage(lake.spark, season_rows, lake.staging)
+    # Seasons left with no rows at all (every result moved away): a handful at most.
+    emptied = seasons.join(staged.select(F.col("race_year").alias("__y")).distinct(),
+                           seasons["race_year"].eqNullSafe(F.col("__y")), "left_anti")
+    gone = [r[0] for r in emptied.collect()]
     for table, group in (("driver_standings", DRIVER_GROUP),
                          ("constructor_standings", TEAM_GROUP)):
         rows = standings(staged, group)
@@ -152,9 +156,6 @@ def refresh_standings(lake: Lakehouse, seasons: DataFrame) -> None:
             tables.overwrite(rows, path, "race_year")
             continue
         tables.replace_partitions(lake.spark, rows, path, "race_year", lake.staging)
-        emptied = seasons.join(staged.select(F.col("race_year").alias("__y")).distinct(),
-                               seasons["race_year"].eqNullSafe(F.col("__y")), "left_anti")
-        gone = [r[0] for r in emptied.collect()]
         if gone:
             known = [y for y in gone if y is not None]
             pred = F.col("race_year").isin(known)
@@ -215,7 +216,11 @@ def _empty_calculated(lake: Lakehouse) -> DataFrame:
 
 
 def refresh_calculated_merge(lake: Lakehouse, batch: Batch) -> None:
-    """Merges one delivery's scores: a match sets only the measures and update time."""
+    """Merges one delivery's scores: a match sets only the measures and update time.
+
+    The source has one row per (driver, race): a delivery's results keep one
+    line per race and driver, and the join to drivers drops NULL drivers.
+    """
     results = lake.read(PROCESSED, "results").where(F.col("file_date") == batch.file_date)
     src = calculated_merge_source(results, lake.read(PROCESSED, "drivers"),
                                   lake.read(PROCESSED, "constructors"),
@@ -232,4 +237,4 @@ def refresh_calculated_merge(lake: Lakehouse, batch: Batch) -> None:
     insert[RACE_BUCKET] = s(RACE_BUCKET)
     tables.merge_table(lake.spark, src, lake.path(PRESENTATION, "calculated_race_results_merge"),
                        ["driver_id", "race_id"], update, insert, RACE_BUCKET, lake.staging,
-                       lambda: _empty_calculated(lake))
+                       lambda: _empty_calculated(lake), check_unique=False)

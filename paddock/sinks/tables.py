@@ -75,7 +75,8 @@ def touched_rows(spark: SparkSession, target: DataFrame, touched: DataFrame,
 
 
 def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str],
-                 partition_by: str, staging_root: str, check_unique: bool = True) -> None:
+                 partition_by: str, staging_root: str, check_unique: bool = True,
+                 source_staged: bool = False) -> None:
     """Keyed upsert into a partitioned table; the first load creates the table.
 
     ``source`` must already carry the partition column.  Only partitions that
@@ -87,20 +88,25 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequen
     if not files.exists(spark, path):
         overwrite(source, path, partition_by)
         return
-    staged, stage_path = stage(spark, source, staging_root)
+    # The source is read twice (partition list, merge), so it is staged once
+    # unless the caller already did.
+    staged, stage_path = (source, None) if source_staged else stage(spark, source, staging_root)
     target = spark.read.parquet(path)
     touched = staged.select(partition_by).distinct()
     current = touched_rows(spark, target, touched, partition_by)
     merged = M.upsert(current, staged.select(*target.columns), keys)
     replace_partitions(spark, merged, path, partition_by, staging_root)
-    files.remove_own(spark, stage_path)
+    if stage_path:
+        files.remove_own(spark, stage_path)
 
 
 def merge_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str],
                 update: dict[str, Column], insert: dict[str, Column], partition_by: str,
-                staging_root: str, empty_target: Callable[[], DataFrame]) -> None:
+                staging_root: str, empty_target: Callable[[], DataFrame],
+                check_unique: bool = True) -> None:
     """Column-wise keyed merge (see :func:`paddock.operators.merge.merge_columns`)."""
-    M.check_unique_keys(source, keys)
+    if check_unique:
+        M.check_unique_keys(source, keys)
     staged, stage_path = stage(spark, source, staging_root)
     target = spark.read.parquet(path) if files.exists(spark, path) else empty_target()
     touched = staged.select(partition_by).distinct()

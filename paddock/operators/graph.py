@@ -1,10 +1,15 @@
 """Connected components of an undirected graph, as iterated DataFrame joins.
 
-Labels start as each vertex's own id and repeatedly take the smallest label
-among a vertex's neighbours, with pointer jumping (a vertex adopts its
-label's label) so long chains collapse in a few rounds.  Each round's labels
-are written to the shared checkpoint folder, which cuts the lineage and lets
-a lost executor recompute only the current round.
+Each round rewires the edges with two star steps.  The *large* step links every
+larger neighbour of a vertex to the smallest vertex the first one sees; the
+*small* step does the same for the smaller neighbours.  Every component
+shrinks to a star around its smallest vertex within a few rounds, and the
+edge list never grows.  Only a minimum per vertex is aggregated, so a vertex
+with very many neighbours is combined before the shuffle; the join that
+follows is a plain equality join whose skewed partitions Spark splits.
+
+Each round's edges are written to the shared checkpoint folder, which cuts the
+lineage and lets a lost executor recompute only the current round.
 """
 
 from __future__ import annotations
@@ -28,38 +33,54 @@ def star_edges(memberships: DataFrame, group_cols: list[str], member: str) -> Da
             .distinct())
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """``edges`` point from the larger to the smaller vertex, before and after."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    lowest = both.groupBy("src").agg(F.min(F.least("src", "dst")).alias("low"))
+    return (both.join(lowest, "src").where(F.col("dst") > F.col("src"))
+            .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    lowest = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    rewired = (edges.join(lowest, "src").where(F.col("dst") != F.col("low"))
+               .select(F.col("dst").alias("src"), F.col("low").alias("dst")))
+    return rewired.unionByName(lowest.select("src", F.col("low").alias("dst"))).distinct()
+
+
+def _state(edges: DataFrame) -> tuple:
+    """Equal for equal edge lists: their count and an order-free checksum."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")),
+                           F.sum(F.xxhash64("dst", "src").cast("decimal(38,0)"))).first())
+
+
+def component_stars(spark: SparkSession, edges: DataFrame, work_root: str) -> DataFrame:
+    """``id -> component`` for every vertex that is not the smallest of its component.
+
+    ``edges`` has ``src`` and ``dst`` of one orderable type, in either
+    direction; loops, repeats and edges with a null end are ignored.
+    """
+    current, path = tables.stage(
+        spark, edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct(), work_root)
+    before = _state(current)
+    while before[0]:
+        current, new_path = tables.stage(spark, _small_star(_large_star(current)), work_root)
+        files.remove_own(spark, path)
+        path, after = new_path, _state(current)
+        if after == before:
+            break
+        before = after
+    return current.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+
+
 def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
-                         work_root: str, max_rounds: int = 100) -> DataFrame:
-    """``vertex -> component`` where component is the smallest vertex id it reaches.
+                         work_root: str) -> DataFrame:
+    """``id -> component`` where component is the smallest vertex id it reaches.
 
     ``vertices`` has one column ``id``; ``edges`` has ``src`` and ``dst``.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both, edges_path = tables.stage(spark, both, work_root)
-    labels, label_path = tables.stage(
-        spark, vertices.select(F.col("id"), F.col("id").alias("label")).distinct(), work_root)
-    paths = [edges_path, label_path]
-    for _ in range(max_rounds):
-        # Smallest label among each vertex's neighbours.
-        offered = (both.join(labels.withColumnRenamed("id", "dst"), "dst")
-                   .groupBy(F.col("src").alias("id")).agg(F.min("label").alias("offer")))
-        stepped = (labels.join(offered, "id", "left")
-                   .select("id", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        # Pointer jumping: adopt the label of the vertex named by the label.
-        jump = stepped.select(F.col("id").alias("label"), F.col("label").alias("jumped"))
-        new = (stepped.join(jump, "label", "left")
-               .select("id", F.least("label", F.coalesce("jumped", "label")).alias("label")))
-        new, new_path = tables.stage(spark, new, work_root)
-        paths.append(new_path)
-        changed = (new.alias("n").join(labels.alias("o"), "id")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    result, result_path = tables.stage(spark, labels, work_root)
-    for p in paths:
-        files.remove_own(spark, p)
-    return result.withColumnRenamed("label", "component")
+    stars = component_stars(spark, edges, work_root)
+    return (vertices.select("id").distinct().join(stars, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))

@@ -44,7 +44,7 @@ def stage(spark: SparkSession, df: DataFrame, staging_root: str,
     """Writes ``df`` to a fresh staging folder and returns it re-read (lineage cut)."""
     path = files.unique_child(staging_root, "stage")
     overwrite(df, path, partition_by)
-    return spark.read.parquet(path), path
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns), path
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: str,

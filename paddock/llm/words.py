@@ -14,14 +14,14 @@ import pyarrow.compute as pc
 AT_ONCE = 16_000_000
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts, nulls as empty ones, in runs of about AT_ONCE bytes."""
+def slices(texts: pa.Array, at_once: int = AT_ONCE) -> Iterator[pa.Array]:
+    """The texts, nulls as empty ones, in runs of about so many bytes."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     total = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     at = 0
     while at < len(texts):
         size = total[at - 1] if at else 0
-        end = max(at + 1, int(np.searchsorted(total, size + AT_ONCE, "right")))
+        end = max(at + 1, int(np.searchsorted(total, size + at_once, "right")))
         yield texts.slice(at, end - at)
         at = end
 

@@ -21,22 +21,12 @@ from paddock.plans import analysis as A
 from paddock.plans import presentation as P
 from paddock.plans.pipeline import load_deliveries
 from paddock.schemas import DATASETS
-from paddock.sinks import files
+from paddock.sinks import files, tables
 from paddock.sources.deliveries import LineTables
 
 
 # Changes whenever the stored layout changes, so older lakehouses are not reused.
-LAYOUT_VERSION = "5"
-
-
-def delivery_dates(source: LineTables) -> list[str]:
-    """Dates of every delivery, in order.
-
-    Dimension files are re-sent whole in every delivery, so the circuits
-    lines name every delivery; the list has one entry per delivery.
-    """
-    rows = source.lines("circuits").select("file_date").distinct().collect()
-    return sorted(r[0] for r in rows if r[0] is not None)
+LAYOUT_VERSION = "6"
 
 
 def _fingerprint(spark: SparkSession, raw_dir: str) -> str:
@@ -45,8 +35,9 @@ def _fingerprint(spark: SparkSession, raw_dir: str) -> str:
     parts = [LAYOUT_VERSION, raw_dir.rstrip("/")]
     for name in DATASETS:
         p = jvm.org.apache.hadoop.fs.Path(f"{raw_dir.rstrip('/')}/{name}.parquet")
-        st = p.getFileSystem(conf).getFileStatus(p)
-        parts.append(f"{name}:{st.getLen()}:{st.getModificationTime()}")
+        # A table is one file or a folder of them; either way its files are listed.
+        parts += sorted(f"{name}/{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}"
+                        for st in p.getFileSystem(conf).listStatus(p))
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
@@ -57,7 +48,7 @@ def loaded_lakehouse(spark: SparkSession, raw_dir: str, root: str | None = None)
     marker = f"{lake.root}/_LOADED"
     if files.read_text(spark, marker) is None or not _complete(lake):
         source = LineTables(spark, raw_dir)
-        load_deliveries(lake, source, delivery_dates(source), reset=True)
+        load_deliveries(lake, source, source.deliveries(), reset=True)
         P.build_calculated_race_results(lake)
         files.write_text(spark, marker, "loaded")
     else:
@@ -180,7 +171,8 @@ def season_champions(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # -- loads ---------------------------------------------------------------------
 def _fresh_lake(spark: SparkSession, name: str) -> Lakehouse:
-    return Lakehouse(spark, files.unique_child(f"{files.shared_root(spark)}/paddock", name))
+    return Lakehouse(spark, files.unique_child(f"{files.shared_root(spark)}/paddock", name),
+                     catalog=False)
 
 
 def ingest_dataset(spark: SparkSession, source, dataset: str, file_dates=None,
@@ -189,7 +181,7 @@ def ingest_dataset(spark: SparkSession, source, dataset: str, file_dates=None,
     from paddock.plans.ingest import Batch, ingest
     lake = lake or _fresh_lake(spark, f"ingest-{dataset}")
     lake.create_layers()
-    dates = file_dates or delivery_dates(source if isinstance(source, LineTables) else None)
+    dates = file_dates or source.deliveries()
     for d in sorted(dates):
         ingest(lake, source, dataset, Batch(d, data_source))
     return lake.read(PROCESSED, dataset)
@@ -218,16 +210,32 @@ def load_all_deliveries(spark: SparkSession, raw_dir: str) -> DataFrame:
     from paddock.plans.pipeline import table_sizes
     lake = _fresh_lake(spark, "load-all")
     source = LineTables(spark, raw_dir)
-    load_deliveries(lake, source, delivery_dates(source), reset=True)
+    load_deliveries(lake, source, source.deliveries(), reset=True)
     return table_sizes(lake)
 
 
+def load_new_deliveries(spark: SparkSession, raw_dir: str, seen_first: str = "2021-03-28",
+                        lake: Lakehouse | None = None) -> DataFrame:
+    """Brings a lakehouse up to date three times and returns its load log.
+
+    The first run sees deliveries up to ``seen_first``, the second all of them,
+    and the third, which has nothing left to do, the same again.
+    """
+    from paddock.plans import pipeline
+    lake = lake or _fresh_lake(spark, "update")
+    source = LineTables(spark, raw_dir)
+    dates = source.deliveries()
+    for known in ([d for d in dates if d <= seen_first], dates, dates):
+        pipeline.load_new_deliveries(lake, source, known)
+    return pipeline.load_log(lake)
+
+
 def full_reload(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
     """Drops both layers (even half-written ones), recreates them empty and reloads all."""
     from paddock.plans.pipeline import table_sizes
     lake = Lakehouse(spark, lake_root) if lake_root else _fresh_lake(spark, "reload")
     source = LineTables(spark, raw_dir)
-    load_deliveries(lake, source, delivery_dates(source), reset=True)
+    load_deliveries(lake, source, source.deliveries(), reset=True)
     return table_sizes(lake)
 
 
@@ -236,7 +244,7 @@ def replay_latest_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
     from paddock.plans.pipeline import run_delivery
     lake = _fresh_lake(spark, "replay")
     source = LineTables(spark, raw_dir)
-    dates = delivery_dates(source)
+    dates = source.deliveries()
     load_deliveries(lake, source, dates, reset=True)
     run_delivery(lake, source, dates[-1])
     return lake.read(PRESENTATION, "driver_standings").select(*DRIVER_STANDINGS_COLUMNS)
@@ -257,6 +265,16 @@ def fastest_lap_per_race(spark: SparkSession, raw_dir: str) -> DataFrame:
     return f(processed(spark, raw_dir, "lap_times"))
 
 
+def race_gap_to_leader(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.racing import race_gap_to_leader as f
+    return f(processed(spark, raw_dir, "lap_times"))
+
+
+def qualifying_pace_by_season(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.racing import qualifying_pace_by_season as f
+    return f(processed(spark, raw_dir, "qualifying"), _current_races(spark, raw_dir))
+
+
 def laps_led_by_season(spark: SparkSession, raw_dir: str) -> DataFrame:
     from paddock.plans.racing import laps_led_by_season as f
     return f(processed(spark, raw_dir, "lap_times"), _current_races(spark, raw_dir))
@@ -444,7 +462,7 @@ def _results_table(spark: SparkSession, raw_dir: str, file_date: str, name: str)
     """The delivery's results lines, repeats included, stored as a table by race."""
     lines = LineTables(spark, raw_dir).read("results", file_date)
     path = files.unique_child(f"{files.shared_root(spark)}/paddock", name)
-    lines.write.partitionBy("raceId").parquet(path)
+    tables.overwrite(lines, path, "raceId")
     return path
 
 
@@ -457,21 +475,18 @@ def results_points_update(spark: SparkSession, raw_dir: str,
                           file_date: str = "2021-03-28") -> DataFrame:
     """Rewrites points of top-ten results to 11 - position, in place."""
     from paddock.functions.racing import position_points
-    from paddock.sinks import tables
     path = _results_table(spark, raw_dir, file_date, "results-update")
     tables.update_table(spark, path, F.col("position") <= 10,
-                        {"points": position_points(F.col("position"))}, "raceId",
-                        f"{path}_staging")
-    return _source_order(spark.read.parquet(path))
+                        {"points": position_points(F.col("position"))}, f"{path}_staging")
+    return _source_order(tables.read(spark, path))
 
 
 def results_top10_delete(spark: SparkSession, raw_dir: str,
                          file_date: str = "2021-03-28") -> DataFrame:
     """Deletes top-ten results; rows with an unknown position stay."""
-    from paddock.sinks import tables
     path = _results_table(spark, raw_dir, file_date, "results-delete")
-    tables.delete_from_table(spark, path, F.col("position") <= 10, "raceId", f"{path}_staging")
-    return _source_order(spark.read.parquet(path))
+    tables.delete_from_table(spark, path, F.col("position") <= 10, f"{path}_staging")
+    return _source_order(tables.read(spark, path))
 
 
 def results_by_constructor_partitions(spark: SparkSession, raw_dir: str,
@@ -480,23 +495,22 @@ def results_by_constructor_partitions(spark: SparkSession, raw_dir: str,
     from paddock.plans.explore import rows_per_value
     lines = LineTables(spark, raw_dir).read("results", file_date)
     path = files.unique_child(f"{files.shared_root(spark)}/paddock", "results-by-team")
-    lines.repartition("constructorId").write.partitionBy("constructorId").parquet(path)
-    return rows_per_value(spark.read.parquet(path), "constructorId", "constructor_id")
+    tables.overwrite(lines, path, "constructorId")
+    return rows_per_value(tables.read(spark, path), "constructorId", "constructor_id")
 
 
 def results_overwrite_races(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Loads results by replacing whole race partitions instead of merging."""
     from paddock.plans.ingest import Batch, processed_rows
-    from paddock.sinks import tables
     source = LineTables(spark, raw_dir)
     path = files.unique_child(f"{files.shared_root(spark)}/paddock", "results-by-race")
-    for d in delivery_dates(source):
+    for d in source.deliveries():
         rows = processed_rows(source.read("results", d), "results", Batch(d))
-        if files.exists(spark, path):
-            tables.replace_partitions(spark, rows, path, "race_id", f"{path}_staging")
+        if tables.exists(spark, path):
+            tables.replace_partitions(spark, rows, path, f"{path}_staging")
         else:
             tables.overwrite(rows, path, "race_id")
-    return spark.read.parquet(path).select(*RESULTS_COLUMNS)
+    return tables.read(spark, path).select(*RESULTS_COLUMNS)
 
 
 RESULTS_COLUMNS = ("result_id", "race_id", "driver_id", "constructor_id", "number", "grid", "position",
@@ -509,7 +523,7 @@ RESULTS_COLUMNS = ("result_id", "race_id", "driver_id", "constructor_id", "numbe
 def season_results_views(spark: SparkSession, raw_dir: str, race_year: int = 2020) -> DataFrame:
     """Session, application-wide and catalog views of one season's race results."""
     lake = loaded_lakehouse(spark, raw_dir)
-    lake.register(PRESENTATION, "race_results", partitioned=True)
+    lake.register(PRESENTATION, "race_results")
     season = P.read_race_results(lake).where(F.col("race_year") == race_year)
     season.createOrReplaceTempView("season_race_results")
     season.createOrReplaceGlobalTempView("season_race_results")

@@ -15,11 +15,12 @@ storage's own retention rules.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.sinks import files
+from paddock.sinks import files, tables
 
 PROCESSED = "processed"
 PRESENTATION = "presentation"
@@ -36,12 +37,15 @@ class Lakehouse:
 
     ``race_bucket_width`` is the number of consecutive race ids per partition
     of the fact tables; size it so one partition holds a few hundred MB.
+    Lakehouses with the same ``database_prefix`` share their catalog names; one
+    without a ``catalog`` has none and leaves those of others alone.
     """
 
     spark: SparkSession
     root: str
     race_bucket_width: int = 256
     database_prefix: str = ""
+    catalog: bool = True
 
     def __post_init__(self):
         self.root = self.root.rstrip("/")
@@ -80,6 +84,9 @@ class Lakehouse:
             db = self.database(layer)
             if reset:
                 self._new_generation(layer)
+            if not self.catalog:
+                continue
+            if reset:
                 self._drop_tables(db)
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.layer_path(layer)}'")
@@ -96,28 +103,38 @@ class Lakehouse:
             self.spark.sql(f"DROP {kind} IF EXISTS {db}.{t.name}")
 
     def exists(self, layer: str, table: str) -> bool:
-        return files.exists(self.spark, self.path(layer, table))
+        return tables.exists(self.spark, self.path(layer, table))
 
-    def register(self, layer: str, table: str, partitioned: bool = False) -> None:
+    def register(self, layer: str, table: str) -> None:
         """Points the catalog entry ``<layer>.<table>`` at the table's folder."""
+        if not self.catalog:
+            return
         name = f"{self.database(layer)}.{table}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} "
                        f"LOCATION '{self.layer_path(layer)}'")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         if not self.exists(layer, table):
             return
-        self.spark.catalog.createTable(name, path=self.path(layer, table), source="parquet")
-        if partitioned:
+        schema, partition_by = tables.layout(self.spark, self.path(layer, table))
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        parts = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {parts} "
+                       f"LOCATION '{self.path(layer, table)}'")
+        if partition_by:
             self.spark.catalog.recoverPartitions(name)
 
-    def register_all(self, tables: dict[str, tuple[str, ...]],
-                     partitioned: tuple[str, ...] = ()) -> None:
+    def register_all(self, names_by_layer: dict[str, tuple[str, ...]]) -> None:
         """Registers every written table of each layer in the catalog."""
-        for layer, names in tables.items():
+        for layer, names in names_by_layer.items():
             for name in names:
-                self.register(layer, name, partitioned=name in partitioned)
+                self.register(layer, name)
+
+    def read(self, layer: str, table: str, buckets: Sequence | None = None) -> DataFrame:
+        """Current rows of a table, without storage-only partition columns.
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        """Current rows of a table, without storage-only partition columns."""
-        df = self.spark.read.parquet(self.path(layer, table))
-        return df.drop(RACE_BUCKET) if RACE_BUCKET in df.columns else df
+        ``buckets`` narrows a fact table to these ranges of race ids.
+        """
+        df = tables.read(self.spark, self.path(layer, table))
+        if buckets is not None:
+            df = tables.in_partitions(df, RACE_BUCKET, buckets)
+        return df.drop(RACE_BUCKET)

@@ -34,9 +34,8 @@ CHANGE = "_change"
 
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()), T.StructField("operation", T.StringType()),
-    T.StructField("changed_at", T.TimestampType()),
     T.StructField("rows_inserted", T.LongType()), T.StructField("rows_updated", T.LongType()),
-    T.StructField("rows_deleted", T.LongType()),
+    T.StructField("rows_deleted", T.LongType()), T.StructField("changed_at", T.TimestampType()),
 ])
 
 
@@ -73,7 +72,8 @@ class TrackedTable:
     def _versions(self) -> list[tuple[int, datetime]]:
         # The log has one row per version: metadata, small by construction.
         rows = self.history().select("version", "changed_at").collect()
-        return sorted((r[0], r[1]) for r in rows)
+        # Spark returns local times without a zone.
+        return sorted((r[0], r[1].astimezone(timezone.utc)) for r in rows)
 
     def current_version(self) -> int:
         versions = self._versions()
@@ -85,6 +85,10 @@ class TrackedTable:
     def schema_path(self) -> str:
         return f"{self.path}/_schema.json"
 
+    @property
+    def expired_path(self) -> str:
+        return f"{self.path}/_expired"
+
     def changes(self) -> DataFrame:
         """Every retained change, with ``_change`` and ``_version``."""
         text = files.read_text(self.spark, self.schema_path)
@@ -113,8 +117,11 @@ class TrackedTable:
 
     def as_of_timestamp(self, ts: datetime) -> DataFrame:
         """The rows of the latest version committed at or before ``ts``."""
+        expired = files.read_text(self.spark, self.expired_path)
+        if expired and _with_zone(ts) < datetime.fromisoformat(expired):
+            raise HistoryError(f"{ts} is before the history of {self.path} was expired")
         versions = self._versions()
-        eligible = [v for v, t in versions if t <= _naive_utc(ts)]
+        eligible = [v for v, t in versions if t <= _with_zone(ts)]
         if not eligible:
             raise HistoryError(f"{ts} is before the oldest retained version of {self.path}")
         return self._state(eligible[-1])
@@ -145,7 +152,7 @@ class TrackedTable:
         if previous and at <= previous[-1][1]:
             at = previous[-1][1] + timedelta(microseconds=1)
         log = self.spark.createDataFrame(
-            [(version, operation, at, counts["insert"], counts["update"], counts["delete"])],
+            [(version, operation, counts["insert"], counts["update"], counts["delete"], at)],
             LOG_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(self.log_path)
 
@@ -201,7 +208,7 @@ class TrackedTable:
         baseline: its state is stored as that version's inserts and every earlier
         version is dropped.  Returns the baseline version.
         """
-        cutoff = _naive_utc(now or _now()) - timedelta(hours=retention_hours)
+        cutoff = _with_zone(now or _now()) - timedelta(hours=retention_hours)
         versions = self._versions()
         older = [(v, t) for v, t in versions if t <= cutoff]
         if not older:
@@ -218,6 +225,7 @@ class TrackedTable:
         tables.overwrite(staged_log.coalesce(1), self.log_path)
         files.remove_own(self.spark, stage_path)
         files.remove_own(self.spark, log_stage)
+        files.write_text(self.spark, self.expired_path, cutoff.isoformat())
         return base
 
 
@@ -230,10 +238,9 @@ def _check_key(df: DataFrame, keys: Sequence[str]) -> None:
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(timezone.utc)
 
 
-def _naive_utc(ts: datetime) -> datetime:
-    if ts.tzinfo is not None:
-        ts = ts.astimezone(timezone.utc).replace(tzinfo=None)
-    return ts
+def _with_zone(ts: datetime) -> datetime:
+    """A time without a zone is UTC."""
+    return ts.replace(tzinfo=timezone.utc) if ts.tzinfo is None else ts

@@ -155,14 +155,17 @@ def processed_rows(lines: DataFrame, dataset: str, batch: Batch) -> DataFrame:
     return spec.project(spec.prepare(lines), batch)
 
 
-def ingest(lake: Lakehouse, source, dataset: str, batch: Batch) -> None:
-    """Loads one delivery of ``dataset`` from ``source`` into the processed layer."""
+def ingest(lake: Lakehouse, source, dataset: str, batch: Batch) -> list | None:
+    """Loads one delivery of ``dataset`` from ``source`` into the processed layer.
+
+    Returns the partitions of a fact table that it touched.
+    """
     spec = DATASET_SPECS[dataset]
     rows = processed_rows(source.read(dataset, batch.file_date), dataset, batch)
     path = lake.path(PROCESSED, dataset)
     if spec.fact:
         rows = rows.withColumn(RACE_BUCKET, race_bucket(lake, F.col("race_id")))
-        tables.upsert_table(lake.spark, rows, path, spec.keys, RACE_BUCKET, lake.staging,
-                            check_unique=False)
-    else:
-        tables.overwrite(rows, path)
+        return tables.upsert_table(lake.spark, rows, path, spec.keys, RACE_BUCKET, lake.staging,
+                                   check_unique=False)
+    tables.overwrite(rows, path)
+    return None

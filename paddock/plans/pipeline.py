@@ -19,8 +19,7 @@ from paddock.lakehouse import PRESENTATION, PROCESSED, Lakehouse
 from paddock.plans import presentation as P
 from paddock.plans.ingest import Batch, ingest
 from paddock.schemas import DATASETS
-
-FACTS = ("results", "pit_stops", "lap_times", "qualifying")
+from paddock.sinks import files
 
 PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings",
                        "calculated_race_results_merge")
@@ -31,10 +30,9 @@ def run_delivery(lake: Lakehouse, source, file_date: str, data_source: str = "fe
                  register: bool = True) -> None:
     """Loads one delivery end to end: ingestion, then the presentation refresh."""
     batch = Batch(file_date, data_source, now)
-    for dataset in DATASETS:
-        ingest(lake, source, dataset, batch)
+    touched = {dataset: ingest(lake, source, dataset, batch) for dataset in DATASETS}
     if not ingest_only:
-        refresh_presentation(lake, batch)
+        refresh_presentation(lake, batch, touched["results"])
     if register:
         register_tables(lake)
 
@@ -42,14 +40,14 @@ def run_delivery(lake: Lakehouse, source, file_date: str, data_source: str = "fe
 def register_tables(lake: Lakehouse) -> None:
     """Points the catalog at every table the lakehouse has written."""
     lake.register_all({PROCESSED: DATASETS,
-                       PRESENTATION: PRESENTATION_TABLES + ("calculated_race_results",)},
-                      partitioned=FACTS + PRESENTATION_TABLES + ("calculated_race_results",))
+                       PRESENTATION: PRESENTATION_TABLES + ("calculated_race_results",)})
 
 
-def refresh_presentation(lake: Lakehouse, batch: Batch) -> None:
-    seasons = P.refresh_race_results(lake, batch)
+def refresh_presentation(lake: Lakehouse, batch: Batch, buckets: Sequence | None = None) -> None:
+    """``buckets``: the partitions of results that hold the delivery, if known."""
+    seasons = P.refresh_race_results(lake, batch, buckets)
     P.refresh_standings(lake, seasons)
-    P.refresh_calculated_merge(lake, batch)
+    P.refresh_calculated_merge(lake, batch, buckets)
 
 
 def load_deliveries(lake: Lakehouse, source, file_dates: Sequence[str],
@@ -73,3 +71,37 @@ def table_sizes(lake: Lakehouse) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+LOAD_LOG_SCHEMA = "run int, file_date string, table_name string, row_count bigint"
+
+
+def load_log(lake: Lakehouse) -> DataFrame:
+    """Which run loaded which delivery, and every table's rows right after it."""
+    path = f"{lake.root}/load_log"
+    if not files.exists(lake.spark, path):
+        return lake.spark.createDataFrame([], LOAD_LOG_SCHEMA)
+    return lake.spark.read.schema(LOAD_LOG_SCHEMA).parquet(path)
+
+
+def load_new_deliveries(lake: Lakehouse, source, file_dates: Sequence[str],
+                        data_source: str = "feed") -> list[str]:
+    """Loads the deliveries among ``file_dates`` that no earlier run has logged, in date order.
+
+    A delivery is logged when it is complete, so one that was interrupted is
+    loaded again.  Returns what was loaded.
+    """
+    log = load_log(lake)
+    done = {r[0] for r in log.select("file_date").distinct().collect()}
+    new = sorted(set(file_dates) - done)
+    if not new:
+        return []
+    run = (log.agg(F.max("run")).first()[0] or 0) + 1
+    lake.create_layers()
+    for file_date in new:
+        run_delivery(lake, source, file_date, data_source, register=False)
+        (table_sizes(lake).select(F.lit(run).alias("run"), F.lit(file_date).alias("file_date"),
+                                  "table_name", "row_count")
+         .coalesce(1).write.mode("append").parquet(f"{lake.root}/load_log"))
+    register_tables(lake)
+    return new

@@ -15,6 +15,8 @@ functions persist them incrementally.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,32 +62,44 @@ def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
                     F.col("res.file_date").alias("file_date")))
 
 
-def refresh_race_results(lake: Lakehouse, batch: Batch) -> DataFrame:
+def delivered_results(lake: Lakehouse, batch: Batch, buckets: Sequence | None) -> DataFrame:
+    """One delivery's processed results, one row per race and driver.
+
+    ``buckets`` are the partitions that the delivery touched, if known.  A
+    repeated load adds rows without a result id once more, so they are
+    reduced to one here.
+    """
+    results = lake.read(PROCESSED, "results", buckets)
+    return (results.where(F.col("file_date") == batch.file_date)
+            .dropDuplicates(["race_id", "driver_id"]))
+
+
+def refresh_race_results(lake: Lakehouse, batch: Batch, buckets: Sequence | None = None) -> DataFrame:
     """Upserts one delivery's race results; rows of earlier deliveries stay as they are.
 
     Returns the seasons the delivery touched (staged, one row per season):
     those of its new rows and those of the stored rows they replace, since a
     corrected race can move a result to another season.
     """
-    results = lake.read(PROCESSED, "results").where(F.col("file_date") == batch.file_date)
-    rows = race_results(results, lake.read(PROCESSED, "races"), lake.read(PROCESSED, "circuits"),
-                        lake.read(PROCESSED, "drivers"), lake.read(PROCESSED, "constructors"))
+    rows = race_results(delivered_results(lake, batch, buckets), lake.read(PROCESSED, "races"),
+                        lake.read(PROCESSED, "circuits"), lake.read(PROCESSED, "drivers"),
+                        lake.read(PROCESSED, "constructors"))
     rows = (rows.withColumn("created_date", batch.load_time())
             .withColumn(RACE_BUCKET, race_bucket(lake, F.col("race_id"))))
     rows, rows_path = tables.stage(lake.spark, rows, lake.staging)
     path = lake.path(PRESENTATION, "race_results")
     seasons = rows.select("race_year")
-    if files.exists(lake.spark, path):
-        stored = tables.touched_rows(lake.spark, lake.spark.read.parquet(path),
-                                     rows.select(RACE_BUCKET).distinct(), RACE_BUCKET)
+    if tables.exists(lake.spark, path):
+        stored = tables.in_partitions(tables.read(lake.spark, path), RACE_BUCKET,
+                                      tables.partition_values(rows, RACE_BUCKET))
         replaced = stored.join(rows.select("race_id", "driver_name"),
                                ["race_id", "driver_name"], "left_semi")
         seasons = seasons.unionByName(replaced.select("race_year"))
-    seasons, seasons_path = tables.stage(lake.spark, seasons.distinct(), lake.staging)
+    seasons, _ = tables.stage(lake.spark, seasons.distinct(), lake.staging)
     # Partitioned by a range of race ids, a function of the merge key: a race
     # whose season is corrected later still finds its stored rows.
     tables.upsert_table(lake.spark, rows, path, ["race_id", "driver_name"], RACE_BUCKET,
-                        lake.staging, check_unique=False, source_staged=True)
+                        lake.staging, check_unique=False)
     files.remove_own(lake.spark, rows_path)
     return seasons
 
@@ -95,20 +109,15 @@ def read_race_results(lake: Lakehouse) -> DataFrame:
     return df.select(*RACE_RESULTS_COLUMNS, "created_date")
 
 
-def affected_seasons(race_results_df: DataFrame, file_date: str,
-                     null_season: bool = False) -> DataFrame:
+def affected_seasons(race_results_df: DataFrame, file_date: str) -> DataFrame:
     """Every race result of each season the delivery touched, earlier rows included.
 
-    With ``null_season`` rows whose season is unknown form a season of their
-    own (the standings need it); otherwise a NULL season matches nothing.
+    A NULL season matches nothing.
     """
     years = (race_results_df.where(F.col("file_date") == file_date)
              .select(F.col("race_year").alias("__year")).distinct())
-    if null_season:
-        cond = race_results_df["race_year"].eqNullSafe(years["__year"])
-    else:
-        cond = race_results_df["race_year"] == years["__year"]
-    return race_results_df.join(years, cond, "left_semi")
+    return race_results_df.join(years, race_results_df["race_year"] == years["__year"],
+                                "left_semi")
 
 
 # -- standings ------------------------------------------------------------
@@ -152,16 +161,10 @@ def refresh_standings(lake: Lakehouse, seasons: DataFrame) -> None:
                          ("constructor_standings", TEAM_GROUP)):
         rows = standings(staged, group)
         path = lake.path(PRESENTATION, table)
-        if not files.exists(lake.spark, path):
+        if tables.exists(lake.spark, path):
+            tables.replace_partitions(lake.spark, rows, path, lake.staging, emptied=gone)
+        else:
             tables.overwrite(rows, path, "race_year")
-            continue
-        tables.replace_partitions(lake.spark, rows, path, "race_year", lake.staging)
-        if gone:
-            known = [y for y in gone if y is not None]
-            pred = F.col("race_year").isin(known)
-            if len(known) < len(gone):
-                pred = pred | F.col("race_year").isNull()
-            tables.delete_from_table(lake.spark, path, pred, "race_year", lake.staging)
     files.remove_own(lake.spark, stage_path)
 
 
@@ -190,7 +193,7 @@ def build_calculated_race_results(lake: Lakehouse) -> None:
                                    lake.read(PROCESSED, "constructors"),
                                    lake.read(PROCESSED, "races"))
     tables.overwrite(rows, lake.path(PRESENTATION, "calculated_race_results"), "race_year")
-    lake.register(PRESENTATION, "calculated_race_results", partitioned=True)
+    lake.register(PRESENTATION, "calculated_race_results")
 
 
 CALC_MERGE_COLUMNS = ("race_year", "team_name", "driver_id", "driver_name", "race_id", "position",
@@ -215,14 +218,13 @@ def _empty_calculated(lake: Lakehouse) -> DataFrame:
     return lake.spark.createDataFrame([], schema)
 
 
-def refresh_calculated_merge(lake: Lakehouse, batch: Batch) -> None:
+def refresh_calculated_merge(lake: Lakehouse, batch: Batch, buckets: Sequence | None = None) -> None:
     """Merges one delivery's scores: a match sets only the measures and update time.
 
     The source has one row per (driver, race): a delivery's results keep one
     line per race and driver, and the join to drivers drops NULL drivers.
     """
-    results = lake.read(PROCESSED, "results").where(F.col("file_date") == batch.file_date)
-    src = calculated_merge_source(results, lake.read(PROCESSED, "drivers"),
+    src = calculated_merge_source(delivered_results(lake, batch, buckets), lake.read(PROCESSED, "drivers"),
                                   lake.read(PROCESSED, "constructors"),
                                   lake.read(PROCESSED, "races"))
     src = src.withColumn("load_time", batch.load_time()) \

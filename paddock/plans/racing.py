@@ -8,7 +8,7 @@ aggregation combines map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -107,3 +107,41 @@ def driver_career_summary(results: DataFrame, races: DataFrame, drivers: DataFra
     return (per_driver.join(drivers.select("driver_id", "name"), "driver_id")
             .select("driver_id", "name", "first_season", "last_season", "starts", "wins",
                     "podiums", "points"))
+
+
+def race_gap_to_leader(lap_times: DataFrame) -> DataFrame:
+    """Each driver's elapsed time and gap to the fastest at the end of every lap.
+
+    Elapsed time is unknown from the first lap on whose time is missing.
+    """
+    so_far = (Window.partitionBy("race_id", "driver_id").orderBy("lap")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    timed = lap_times.where(F.col("lap") >= 1).select(
+        "race_id", "driver_id", "lap",
+        F.when(F.count("milliseconds").over(so_far) == F.col("lap"),
+               F.sum("milliseconds").over(so_far)).alias("elapsed_ms"))
+    fastest = F.min("elapsed_ms").over(Window.partitionBy("race_id", "lap"))
+    return timed.withColumn("gap_ms", F.col("elapsed_ms") - fastest)
+
+
+def _session_ms(text: str) -> Column:
+    """Milliseconds of a time like 1:23.456; NULL for anything else and for zero."""
+    parts = [F.regexp_extract(text, r"^(\d+):([0-5]\d)\.(\d{3})$", i) for i in (1, 2, 3)]
+    minutes, seconds, millis = (F.when(p != "", p).cast("long") for p in parts)
+    total = minutes * 60_000 + seconds * 1000 + millis
+    return F.when(total > 0, total)
+
+
+def qualifying_pace_by_season(qualifying: DataFrame, races: DataFrame) -> DataFrame:
+    """How far each driver's best qualifying times were from the fastest, on average."""
+    best = (qualifying.where(F.col("driver_id").isNotNull())
+            .groupBy("race_id", "driver_id")
+            .agg(F.min(F.least(*map(_session_ms, ("q1", "q2", "q3")))).alias("best"))
+            .where(F.col("best").isNotNull()))
+    fastest = best.groupBy("race_id").agg(F.min("best").alias("fastest"))
+    gap = 100 * (F.col("best") - F.col("fastest")) / F.col("fastest")
+    return (best.join(fastest, "race_id").join(races.select("race_id", "race_year"), "race_id")
+            .groupBy("race_year", "driver_id")
+            .agg(F.count(F.lit(1)).alias("races"),
+                 F.count_if(F.col("best") == F.col("fastest")).alias("fastest_count"),
+                 F.avg(gap).alias("mean_gap_pct")))

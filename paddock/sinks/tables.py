@@ -2,102 +2,152 @@
 
 Fact tables are partitioned by a coarse function of their key (a range of
 race ids), so an incremental delivery rewrites only the few partitions it
-touches and every other partition keeps its files.  A merge reads the table
-it rewrites, so the new contents of the touched partitions are first written
-to a staging folder beside the table and only then swapped in with a dynamic
-partition overwrite.  The staged copy is removed once the swap succeeded; if
-a run stops part-way, re-running the same delivery repeats the merge from
-the unchanged partitions.
+touches and every other partition keeps its files.
+
+Beside each table lies a small state file with its schema, which is written
+when the first load is complete.  A folder without one is an interrupted
+first load and counts as missing.  Reading with the stored schema keeps the
+types of partition columns and works for tables without any file.
+
+A merge reads the table it rewrites, so the new contents of the touched
+partitions are first written to a staging folder.  The state file names that
+folder until every partition is replaced: if a run stops in between, the next
+read or write of the table repeats the replacement from the staged copy.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.operators import merge as M
 from paddock.sinks import files
 
-# Above this many touched partitions the merge narrows the target with a
-# semi join instead of a literal partition filter.
-MAX_LITERAL_PARTITIONS = 10_000
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+# -- state -------------------------------------------------------------------
+def _state_path(path: str) -> str:
+    return f"{path}.state"
+
+
+def _state(spark: SparkSession, path: str) -> dict | None:
+    text = files.read_text(spark, _state_path(path))
+    return json.loads(text) if text else None
+
+
+def _save_state(spark: SparkSession, path: str, schema: T.StructType,
+                partition_by: str | None, replacing: dict | None = None) -> None:
+    files.write_text(spark, _state_path(path), json.dumps(
+        {"schema": schema.jsonValue(), "partition_by": partition_by, "replacing": replacing}))
+
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True once the table's first load is complete."""
+    return _state(spark, path) is not None
 
+
+def layout(spark: SparkSession, path: str) -> tuple[T.StructType, str | None]:
+    """The table's schema and partition column."""
+    state = _state(spark, path)
+    return T.StructType.fromJson(state["schema"]), state["partition_by"]
+
+
+# -- whole tables --------------------------------------------------------------
 def overwrite(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replaces a table (all partitions) with ``df``."""
-    w = df.write.mode("overwrite")
+    # Rows of a partition meet in few tasks, so it gets few files; large ones are split.
+    writer = (df.hint("rebalance", partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
+        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "static")
+    writer.parquet(path)
+    _save_state(df.sparkSession, path, df.schema, partition_by)
 
 
 def read(spark: SparkSession, path: str, hide: Sequence[str] = ()) -> DataFrame:
     """Current rows of a table; ``hide`` drops storage-only partition columns."""
-    df = spark.read.parquet(path)
-    return df.drop(*hide) if hide else df
+    state = _state(spark, path)
+    if state is None:
+        raise FileNotFoundError(f"{path} holds no complete table")
+    if state["replacing"]:
+        _replace(spark, path, state)
+    schema = T.StructType.fromJson(state["schema"])
+    return spark.read.schema(schema).parquet(path).select(
+        *(c for c in schema.fieldNames() if c not in hide))
 
 
 def stage(spark: SparkSession, df: DataFrame, staging_root: str,
           partition_by: str | None = None) -> tuple[DataFrame, str]:
     """Writes ``df`` to a fresh staging folder and returns it re-read (lineage cut)."""
     path = files.unique_child(staging_root, "stage")
-    overwrite(df, path, partition_by)
+    writer = df.write
+    if partition_by:
+        writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns), path
 
 
-def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: str,
-                       staging_root: str) -> None:
-    """Replaces only the partitions that ``df`` has rows for; the rest keep their files."""
-    staged, stage_path = stage(spark, df, staging_root, partition_by)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(path))
-    files.remove_own(spark, stage_path)
+# -- partitions ----------------------------------------------------------------
+def _replace(spark: SparkSession, path: str, state: dict) -> None:
+    """Puts staged partitions in place; repeating it after a stop gives the same table."""
+    schema, by = T.StructType.fromJson(state["schema"]), state["partition_by"]
+    rows = spark.read.schema(schema).parquet(state["replacing"]["staged"])
+    (rows.hint("rebalance", by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path))
+    # A dynamic overwrite leaves partitions alone that get no rows.
+    nothing = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != by]))
+    for value in state["replacing"]["emptied"]:
+        name = NULL_PARTITION if value is None else value
+        nothing.write.mode("overwrite").parquet(f"{path}/{by}={name}")
+    _save_state(spark, path, schema, by)
 
 
-def touched_rows(spark: SparkSession, target: DataFrame, touched: DataFrame,
-                 partition_by: str) -> DataFrame:
-    """Target rows in the partitions listed by ``touched`` (one column, distinct).
+def replace_partitions(spark: SparkSession, df: DataFrame, path: str, staging_root: str,
+                       emptied: Sequence = ()) -> None:
+    """Replaces the partitions that ``df`` has rows for and empties those listed."""
+    schema, by = layout(spark, path)
+    _, staged = stage(spark, df.select(*schema.fieldNames()), staging_root)
+    replacing = {"staged": staged, "emptied": list(emptied)}
+    _save_state(spark, path, schema, by, replacing)
+    _replace(spark, path, _state(spark, path))
+    files.remove_own(spark, staged)
 
-    A short partition list becomes a literal filter, which the Parquet scan
-    turns into partition pruning; a long one becomes a semi join.
-    """
-    values = touched.limit(MAX_LITERAL_PARTITIONS + 1).collect()
-    if len(values) <= MAX_LITERAL_PARTITIONS:
-        known = [r[0] for r in values if r[0] is not None]
-        keep = F.col(partition_by).isin(known)
-        if len(known) < len(values):
-            keep = keep | F.col(partition_by).isNull()
-        return target.where(keep)
-    return target.join(touched, target[partition_by].eqNullSafe(touched[partition_by]),
-                       "left_semi")
+
+def partition_values(rows: DataFrame, partition_by: str) -> list:
+    """The partitions these rows belong to: metadata, one value per partition."""
+    return [r[0] for r in rows.select(partition_by).distinct().collect()]
+
+
+def in_partitions(rows: DataFrame, partition_by: str, values: Sequence) -> DataFrame:
+    """Only these partitions' rows; the literal filter prunes the Parquet scan."""
+    keep = F.col(partition_by).isin([v for v in values if v is not None])
+    return rows.where(keep | F.col(partition_by).isNull() if None in values else keep)
 
 
+# -- row changes -----------------------------------------------------------------
 def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str],
-                 partition_by: str, staging_root: str, check_unique: bool = True,
-                 source_staged: bool = False) -> None:
+                 partition_by: str, staging_root: str, check_unique: bool = True) -> list:
     """Keyed upsert into a partitioned table; the first load creates the table.
 
-    ``source`` must already carry the partition column.  Only partitions that
-    receive source rows are read and rewritten.  The partition column must be
-    a function of the keys, so a key never moves between partitions.
+    ``source`` must already carry the partition column, which must be a
+    function of the keys, so that a key never moves between partitions.  Only
+    partitions that receive source rows are read and rewritten; returns them.
     """
     if check_unique:
         M.check_unique_keys(source, keys)
-    if not files.exists(spark, path):
+    touched = partition_values(source, partition_by)
+    if not exists(spark, path):
         overwrite(source, path, partition_by)
-        return
-    # The source is read twice (partition list, merge), so it is staged once
-    # unless the caller already did.
-    staged, stage_path = (source, None) if source_staged else stage(spark, source, staging_root)
-    target = spark.read.parquet(path)
-    touched = staged.select(partition_by).distinct()
-    current = touched_rows(spark, target, touched, partition_by)
-    merged = M.upsert(current, staged.select(*target.columns), keys)
-    replace_partitions(spark, merged, path, partition_by, staging_root)
-    if stage_path:
-        files.remove_own(spark, stage_path)
+    elif touched:
+        target = read(spark, path)
+        merged = M.upsert(in_partitions(target, partition_by, touched),
+                          source.select(*target.columns), keys)
+        replace_partitions(spark, merged, path, staging_root)
+    return touched
 
 
 def merge_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str],
@@ -107,54 +157,37 @@ def merge_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequenc
     """Column-wise keyed merge (see :func:`paddock.operators.merge.merge_columns`)."""
     if check_unique:
         M.check_unique_keys(source, keys)
-    staged, stage_path = stage(spark, source, staging_root)
-    target = spark.read.parquet(path) if files.exists(spark, path) else empty_target()
-    touched = staged.select(partition_by).distinct()
-    current = touched_rows(spark, target, touched, partition_by)
-    merged = M.merge_columns(current, staged, keys, update, insert)
-    replace_partitions(spark, merged, path, partition_by, staging_root)
-    files.remove_own(spark, stage_path)
+    if not exists(spark, path):
+        overwrite(empty_target(), path, partition_by)
+    touched = partition_values(source, partition_by)
+    if touched:
+        current = in_partitions(read(spark, path), partition_by, touched)
+        replace_partitions(spark, M.merge_columns(current, source, keys, update, insert), path,
+                           staging_root)
 
 
-def delete_from_table(spark: SparkSession, path: str, predicate: Column, partition_by: str,
+def delete_from_table(spark: SparkSession, path: str, predicate: Column,
                       staging_root: str) -> int:
-    """Deletes rows matching ``predicate``; partitions it empties disappear.
+    """Deletes rows matching ``predicate``; only partitions with such a row are rewritten.
 
-    Only partitions holding a matching row are rewritten.  When the delete
-    would leave a partition empty, the table is instead rewritten whole from a
-    staged copy, since a dynamic partition overwrite never removes a partition
-    that receives no rows.  Returns the number of deleted rows.
+    Returns the number of deleted rows.
     """
-    target = spark.read.parquet(path)
+    target, (_, by) = read(spark, path), layout(spark, path)
     hit = F.coalesce(predicate, F.lit(False))
-    stats = (target.groupBy(partition_by)
-             .agg(F.count_if(hit).alias("deleted"), F.count(F.lit(1)).alias("rows"))
-             .where(F.col("deleted") > 0))
-    staged_stats, stats_path = stage(spark, stats, staging_root)
-    totals = staged_stats.agg(F.sum("deleted").alias("deleted"),
-                              F.count_if(F.col("deleted") == F.col("rows")).alias("emptied")).first()
-    deleted = int(totals["deleted"] or 0)
-    if deleted:
-        if totals["emptied"]:
-            staged_all, all_path = stage(spark, M.delete_where(target, predicate), staging_root,
-                                         partition_by)
-            overwrite(staged_all, path, partition_by)
-            files.remove_own(spark, all_path)
-        else:
-            current = touched_rows(spark, target, staged_stats.select(partition_by), partition_by)
-            replace_partitions(spark, M.delete_where(current, predicate), path, partition_by,
-                               staging_root)
-    files.remove_own(spark, stats_path)
-    return deleted
+    stats = (target.groupBy(by).agg(F.count_if(hit).alias("deleted"), F.count(F.lit(1)).alias("n"))
+             .where(F.col("deleted") > 0).collect())
+    if stats:
+        kept = M.delete_where(in_partitions(target, by, [r[by] for r in stats]), predicate)
+        replace_partitions(spark, kept, path, staging_root,
+                           emptied=[r[by] for r in stats if r["deleted"] == r["n"]])
+    return sum(r["deleted"] for r in stats)
 
 
 def update_table(spark: SparkSession, path: str, predicate: Column,
-                 assignments: dict[str, Column], partition_by: str, staging_root: str) -> None:
+                 assignments: dict[str, Column], staging_root: str) -> None:
     """Sets columns where ``predicate`` holds, rewriting only partitions with a hit."""
-    target = spark.read.parquet(path)
-    touched = target.where(F.coalesce(predicate, F.lit(False))).select(partition_by).distinct()
-    staged_touched, touched_path = stage(spark, touched, staging_root)
-    current = touched_rows(spark, target, staged_touched, partition_by)
-    changed = M.update_where(current, predicate, assignments)
-    replace_partitions(spark, changed, path, partition_by, staging_root)
-    files.remove_own(spark, touched_path)
+    target, (_, by) = read(spark, path), layout(spark, path)
+    touched = partition_values(target.where(F.coalesce(predicate, F.lit(False))), by)
+    if touched:
+        changed = M.update_where(in_partitions(target, by, touched), predicate, assignments)
+        replace_partitions(spark, changed, path, staging_root)

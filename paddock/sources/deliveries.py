@@ -16,11 +16,13 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.schemas import DATASETS, SOURCE_SCHEMAS, line_schema
+from paddock.sinks import files
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,12 @@ class LineTables:
         """Every line of every delivery of one dataset."""
         return self.spark.read.schema(line_schema(dataset)).parquet(self.path(dataset))
 
+    def deliveries(self) -> list[str]:
+        """The date of every delivery that any dataset has lines of, in order."""
+        dates = reduce(DataFrame.unionByName,
+                       [self.lines(d).select("file_date").distinct() for d in DATASETS])
+        return sorted(r[0] for r in dates.distinct().collect() if r[0] is not None)
+
     def read(self, dataset: str, file_date: str) -> DataFrame:
         """The lines of one delivery; the date predicate reaches the Parquet scan."""
         return self.lines(dataset).where(F.col("file_date") == F.lit(file_date))
@@ -75,6 +83,11 @@ class FeedFolders:
     def path(self, dataset: str, file_date: str) -> str:
         return f"{self.root}/{file_date}/{FEED_FILES[dataset].relative_path}"
 
+    def deliveries(self) -> list[str]:
+        """The date of every delivery folder, in order."""
+        return sorted(name for name in files.list_dirs(self.spark, self.root)
+                      if re.fullmatch(r"\d{4}-\d{2}-\d{2}", name))
+
     def reader(self, dataset: str):
         spec = FEED_FILES[dataset]
         r = self.spark.read.schema(SOURCE_SCHEMAS[dataset]).format(spec.fmt)

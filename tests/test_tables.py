@@ -1,40 +1,91 @@
-"""Persisted partition-level writes: upsert, update and delete round trips."""
+"""Stored tables: row changes, empty inputs, and recovery from runs that stopped."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.sinks import tables
 
+ROWS = "k int, p bigint, v string"
+
+
+@pytest.fixture()
+def place(scratch):
+    return f"{scratch}/t", f"{scratch}/_staging"
+
+
+def _rows(spark, path):
+    return sorted(((r.k, r.p, r.v) for r in tables.read(spark, path).collect()), key=str)
+
+
+def _upsert(spark, place, rows):
+    return tables.upsert_table(spark, spark.createDataFrame(rows, ROWS), place[0], ["k"], "p",
+                               place[1])
+
+
+def test_upsert_rewrites_only_touched_partitions(spark, place):
+    _upsert(spark, place, [(1, 0, "a"), (2, 1, "b")])
+    untouched = sorted(os.listdir(f"{place[0]}/p=1"))
+    assert _upsert(spark, place, [(1, 0, "A"), (3, 0, "c")]) == [0]
+    assert _rows(spark, place[0]) == [(1, 0, "A"), (2, 1, "b"), (3, 0, "c")]
+    assert sorted(os.listdir(f"{place[0]}/p=1")) == untouched
+    assert tables.read(spark, place[0]).schema["p"].dataType.simpleString() == "bigint"
+
+
+def test_first_and_later_deliveries_may_be_empty(spark, place):
+    _upsert(spark, place, [])
+    assert _rows(spark, place[0]) == []
+    _upsert(spark, place, [(1, None, "a")])
+    _upsert(spark, place, [])
+    assert _rows(spark, place[0]) == [(1, None, "a")]
+
+
+def test_an_interrupted_first_load_counts_as_missing(spark, place):
+    os.makedirs(f"{place[0]}/_temporary/0")
+    assert not tables.exists(spark, place[0])
+    _upsert(spark, place, [(1, 0, "a")])
+    assert _rows(spark, place[0]) == [(1, 0, "a")]
+
+
+def test_a_stop_while_partitions_are_replaced_loses_nothing(spark, place, monkeypatch):
+    _upsert(spark, place, [(1, 0, "a"), (2, 1, "b"), (3, 2, "c")])
+    replace = tables._replace
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(tables, "_replace", stop)
+    with pytest.raises(KeyboardInterrupt):
+        _upsert(spark, place, [(1, 0, "A"), (4, 1, "d")])
+    # As if the old files of one partition were gone and the new ones not yet there.
+    spark.createDataFrame([], "k int, v string").write.mode("overwrite").parquet(f"{place[0]}/p=0")
+    monkeypatch.setattr(tables, "_replace", replace)
+    assert _rows(spark, place[0]) == [(1, 0, "A"), (2, 1, "b"), (3, 2, "c"), (4, 1, "d")]
+
+
+def test_deletes_leave_untouched_partitions_alone(spark, place):
+    _upsert(spark, place, [(1, 0, "a"), (2, 0, "b"), (20, 1, "c"), (3, 1, "d"), (21, 2, "e"),
+                           (4, None, "f")])
+    untouched = sorted(os.listdir(f"{place[0]}/p=2"))
+    assert tables.delete_from_table(spark, place[0], F.col("k") <= 10, place[1]) == 4
+    assert _rows(spark, place[0]) == [(20, 1, "c"), (21, 2, "e")]
+    assert sorted(os.listdir(f"{place[0]}/p=2")) == untouched
+    assert tables.delete_from_table(spark, place[0], F.col("k") > 100, place[1]) == 0
+    assert tables.delete_from_table(spark, place[0], F.lit(True), place[1]) == 2
+    assert _rows(spark, place[0]) == []
+
+
+def test_updates_with_and_without_a_match(spark, place):
+    _upsert(spark, place, [(1, 0, "a"), (12, 0, "b"), (13, None, "c")])
+    tables.update_table(spark, place[0], F.col("k") > 12, {"v": F.lit("x")}, place[1])
+    tables.update_table(spark, place[0], F.col("k") > 99, {"v": F.lit("y")}, place[1])
+    assert _rows(spark, place[0]) == [(1, 0, "a"), (12, 0, "b"), (13, None, "x")]
+
 
-def test_upsert_table_rewrites_only_touched_partitions(spark, scratch):
-    path, staging = f"{scratch}/t", f"{scratch}/_staging"
-    first = spark.createDataFrame([(1, 0, "a"), (2, 1, "b")], "k int, p int, v string")
-    tables.upsert_table(spark, first, path, ["k"], "p", staging)
-    untouched = sorted(f for f in __import__("os").listdir(f"{path}/p=1"))
-    tables.upsert_table(spark, spark.createDataFrame([(1, 0, "A"), (3, 0, "c")],
-                                                     "k int, p int, v string"),
-                        path, ["k"], "p", staging)
-    out = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v").collect())
-    assert out == [(1, "A"), (2, "b"), (3, "c")]
-    assert sorted(__import__("os").listdir(f"{path}/p=1")) == untouched
-
-
-def test_delete_that_empties_a_partition_removes_it(spark, scratch):
-    path, staging = f"{scratch}/t", f"{scratch}/_staging"
-    df = spark.createDataFrame([(1, 0), (2, 0), (20, 1), (None, 1)], "position int, p int")
-    tables.overwrite(df, path, "p")
-    deleted = tables.delete_from_table(spark, path, F.col("position") <= 10, "p", staging)
-    assert deleted == 2
-    back = spark.read.parquet(path)
-    assert sorted(r.p for r in back.select("p").distinct().collect()) == [1]
-    assert back.count() == 2
-
-
-def test_update_table_rewrites_values_in_place(spark, scratch):
-    path, staging = f"{scratch}/t", f"{scratch}/_staging"
-    df = spark.createDataFrame([(1, 0, 25.0), (12, 0, 0.0), (None, 1, 1.0)],
-                               "position int, p int, points double")
-    tables.overwrite(df, path, "p")
-    tables.update_table(spark, path, F.col("position") <= 10,
-                        {"points": F.lit(11) - F.col("position")}, "p", staging)
-    out = sorted(((r.position, r.points) for r in spark.read.parquet(path).collect()), key=str)
-    assert out == sorted([(1, 10.0), (12, 0.0), (None, 1.0)], key=str)
+def test_a_partition_gets_few_files(spark, place):
+    many = spark.range(4000).repartition(16).select(
+        F.col("id").cast("int").alias("k"), (F.col("id") % 8).alias("p"), F.lit("v").alias("v"))
+    tables.overwrite(many, place[0], "p")
+    assert all(len([f for f in os.listdir(f"{place[0]}/p={p}") if f.endswith(".parquet")]) == 1
+               for p in range(8))

@@ -142,7 +142,7 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            for x in (lang, min(1.0, docs_per_language / n))])
     # A bounded number of texts, so a few tasks can count them.
     sample = (rows.where(drawn("id", share[F.col("lang")])).dropDuplicates(["text"])
-              .repartition(4, "text"))
+              .repartition(4))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

@@ -13,6 +13,7 @@ one document with all their lines; rows with a null id are one document too.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,6 +65,26 @@ def _pairs(words: Column) -> Column:
     return F.array_distinct(F.zip_with(first, rest, lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def telling_words(templates: Mapping[str, list[str]], least: float) -> list[str]:
+    """Words of which every match has at least one.
+
+    A match shares at least least / (2 - least) of a template's pairs.  So it can't
+    lack all pairs of a few words, the longest here, that together stand in more than the rest.
+    """
+    telling = set()
+    for text in (t for texts in templates.values() for t in texts):
+        words = re.findall(r"[^\W_]+", text.lower())
+        pairs = set(zip(words, words[1:], strict=False))
+        missing = len(pairs) * (1 - least / (2 - least)) + 1e-6
+        covered: set[tuple[str, str]] = set()
+        for word in sorted(set(words), key=lambda w: (w not in telling, -len(w), w)):
+            if len(covered) > missing:
+                break
+            covered |= {p for p in pairs if word in p}
+            telling.add(word)
+    return sorted(telling)
+
+
 def _sized_templates(spark: SparkSession, templates: Mapping[str, list[str]],
                      least: float) -> DataFrame:
     """Templates as word pairs, once for each number of pairs that a match can have."""
@@ -90,14 +111,15 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     longest = max(len(t.split()) for texts in templates.values() for t in texts)
     most = 2 * math.ceil(longest * (2 - least) / least)
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = F.split("text", r"\R")
-    # A text of one line is that line.
-    parts = F.when(F.size(lines) > 1, F.concat(lines, F.array("text"))).otherwise(lines)
-    pairs = (own.select("id", F.size(lines).alias("lines"), F.posexplode(parts).alias("line", "part"))
-             .select("id", F.when(F.col("line") < F.col("lines"), F.col("line")).otherwise(-1)
-                     .alias("line"), _words(F.col("part")).alias("words"))
-             .where(F.size("words").between(2, most))
-             .select("id", "line", _pairs(F.col("words")).alias("pairs"))
+    lines = own.select("id", F.transform(F.split("text", r"\R"), _words).alias("lines"))
+    # A text of one line is that line; else the whole text comes after its lines.
+    parts = F.when(F.size("lines") > 1, F.concat("lines", F.array(F.flatten("lines")))
+                   ).otherwise(F.col("lines"))
+    telling = F.array(*map(F.lit, telling_words(templates, least)))
+    pairs = (lines.select("id", F.size("lines").alias("n"), F.posexplode(parts).alias("line", "words"))
+             .where(F.size("words").between(2, most) & F.arrays_overlap("words", telling))
+             .select("id", F.when(F.col("line") < F.col("n"), F.col("line")).otherwise(-1)
+                     .alias("line"), _pairs(F.col("words")).alias("pairs"))
              .withColumn("size", F.size("pairs")))
     # A few hundred rows, whatever the documents.
     candidates = F.broadcast(_sized_templates(docs.sparkSession, templates, least))

@@ -9,9 +9,11 @@ the same functions through the ``by`` argument.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.operators.ordered import with_rank
+
 DRIVER = "driver_name"
 TEAM = "team_name"
 
@@ -50,22 +52,17 @@ def dominant_teams(calc: DataFrame, min_races: int = 100, first: int | None = No
 
 
 def ranking(calc: DataFrame, by: str, min_races: int, rank_name: str) -> DataFrame:
-    """The dominant groups ranked by their unrounded mean; ties share a rank.
-
-    The ranking window has no partition key, but it runs over the already
-    aggregated groups (one row per driver or team), never over raw rows.
-    """
-    w = Window.orderBy(F.desc("avg_points"))
-    agg = (calc.groupBy(by).agg(*_measures()).where(F.col("total_races") >= min_races))
-    return agg.withColumn(rank_name, F.rank().over(w))
+    """The dominant groups ranked by their unrounded mean; ties share a rank."""
+    agg = calc.groupBy(by).agg(*_measures()).where(F.col("total_races") >= min_races)
+    return with_rank(agg, "avg_points", rank_name, width=0.01)
 
 
 def driver_ranking(calc: DataFrame, min_races: int = 50) -> DataFrame:
-    return ranking(calc, DRIVER, min_races, "driver_rank")
+    return ranking(calc, DRIVER, min_races, "driver_rank").orderBy("driver_rank")
 
 
 def team_ranking(calc: DataFrame, min_races: int = 100) -> DataFrame:
-    return ranking(calc, TEAM, min_races, "rank_team")
+    return ranking(calc, TEAM, min_races, "rank_team").orderBy("rank_team")
 
 
 def top_by_year(calc: DataFrame, by: str, min_races: int, k: int, rank_name: str) -> DataFrame:

@@ -15,7 +15,7 @@ functions persist them incrementally.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -142,6 +142,13 @@ def constructor_standings(race_results_df: DataFrame) -> DataFrame:
     return standings(race_results_df, TEAM_GROUP)
 
 
+def of_seasons(race_results_df: DataFrame, years: Collection[int | None]) -> DataFrame:
+    """Race results of these seasons; None stands for results without one."""
+    season = F.col("race_year")
+    wanted = season.isin([y for y in years if y is not None])
+    return race_results_df.where(wanted | season.isNull() if None in years else wanted)
+
+
 def refresh_standings(lake: Lakehouse, seasons: DataFrame) -> None:
     """Recomputes the touched seasons of both standings tables and replaces them whole.
 
@@ -149,14 +156,13 @@ def refresh_standings(lake: Lakehouse, seasons: DataFrame) -> None:
     drops names no longer present, so the table always equals a full
     recomputation.  A NULL season is a season of its own.
     """
-    stored = read_race_results(lake)
-    season_rows = stored.join(seasons.select(F.col("race_year").alias("__year")),
-                              stored["race_year"].eqNullSafe(F.col("__year")), "left_semi")
-    staged, stage_path = tables.stage(lake.spark, season_rows, lake.staging)
-    # Seasons left with no rows at all (every result moved away): a handful at most.
-    emptied = seasons.join(staged.select(F.col("race_year").alias("__y")).distinct(),
-                           seasons["race_year"].eqNullSafe(F.col("__y")), "left_anti")
-    gone = [r[0] for r in emptied.collect()]
+    # Calendar years are few.  As literals they reach the scan, which skips what lies outside.
+    years = {r["race_year"] for r in seasons.select("race_year").distinct().collect()}
+    staged, stage_path = tables.stage(lake.spark, of_seasons(read_race_results(lake), years),
+                                      lake.staging)
+    # Seasons whose results all moved away.
+    gone = sorted(years - {r["race_year"] for r in staged.select("race_year").distinct().collect()},
+                  key=str)
     for table, group in (("driver_standings", DRIVER_GROUP),
                          ("constructor_standings", TEAM_GROUP)):
         rows = standings(staged, group)

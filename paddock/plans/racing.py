@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.ordered import with_running_sum
+
+#: Rounds of a season that are summed in one go.
+ROUNDS_PER_BLOCK = 1000
+
 
 def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
     """Number, total and longest stop time per driver and race."""
@@ -78,9 +83,10 @@ def championship_progression(results: DataFrame, races: DataFrame) -> DataFrame:
                 .join(races.select("race_id", "race_year", "round"), "race_id")
                 .groupBy("race_id", "driver_id", "race_year", "round")
                 .agg(F.sum("points").cast("double").alias("race_points")))
-    w = (Window.partitionBy("driver_id", "race_year").orderBy("round", "race_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return per_race.withColumn("cumulative_points", F.sum("race_points").over(w))
+    # Races without a round come first.
+    block = F.coalesce(F.floor(F.col("round") / ROUNDS_PER_BLOCK), F.lit(-1))
+    return with_running_sum(per_race, ["driver_id", "race_year"], block, ["round", "race_id"],
+                            "race_points", "cumulative_points")
 
 
 def circuit_winners(results: DataFrame, races: DataFrame) -> DataFrame:

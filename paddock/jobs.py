@@ -177,21 +177,25 @@ def _fresh_lake(spark: SparkSession, name: str) -> Lakehouse:
 
 def ingest_dataset(spark: SparkSession, source, dataset: str, file_dates=None,
                    data_source: str = "feed", lake: Lakehouse | None = None) -> DataFrame:
-    """Loads every delivery of one dataset in date order into a fresh processed table."""
-    from paddock.plans.ingest import Batch, ingest
+    """Loads deliveries of one dataset, by default all, in date order into a processed table."""
+    from paddock.plans.ingest import DATASET_SPECS, Batch, ingest
     lake = lake or _fresh_lake(spark, f"ingest-{dataset}")
     lake.create_layers()
-    dates = file_dates or source.deliveries()
-    for d in sorted(dates):
+    dates = sorted(file_dates or source.deliveries())
+    if not DATASET_SPECS[dataset].fact:
+        dates = dates[-1:]  # each delivery replaces the whole table
+    for d in dates:
         ingest(lake, source, dataset, Batch(d, data_source))
     return lake.read(PROCESSED, dataset)
 
 
 def _ingest_lines(dataset: str):
-    def job(spark: SparkSession, raw_dir: str) -> DataFrame:
-        return ingest_dataset(spark, LineTables(spark, raw_dir), dataset)
+    def job(spark: SparkSession, raw_dir: str, file_date: str | None = None,
+            data_source: str = "feed") -> DataFrame:
+        return ingest_dataset(spark, LineTables(spark, raw_dir), dataset,
+                              [file_date] if file_date else None, data_source)
     job.__name__ = f"ingest_{dataset}"
-    job.__doc__ = f"Loads every delivery of {dataset} in date order into the processed layer."
+    job.__doc__ = f"Loads one delivery of {dataset}, or all in date order, into the processed layer."
     return job
 
 

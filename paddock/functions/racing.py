@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 # Lap and session times are minutes, a colon, two-digit seconds, a dot and
 # three-digit milliseconds, e.g. 1:23.456.
 LAP_TIME_PATTERN = r"^(\d+):([0-5]\d)\.(\d{3})$"
-# Pit stop durations are plain seconds (22.456) below a minute.
-SECONDS_PATTERN = r"^(\d+)\.(\d{3})$"
 RACE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 RACE_TIME_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 
@@ -43,13 +41,6 @@ def lap_time_ms(text: Column) -> Column:
     return F.when(ok, minutes * 60000 + seconds * 1000 + millis)
 
 
-def duration_ms(text: Column) -> Column:
-    """Milliseconds of a pit stop duration in ``SS.mmm`` or ``M:SS.mmm`` form."""
-    secs = (F.regexp_extract(text, SECONDS_PATTERN, 1).try_cast("long") * 1000
-            + F.regexp_extract(text, SECONDS_PATTERN, 2).try_cast("long"))
-    return F.when(text.rlike(SECONDS_PATTERN), secs).otherwise(lap_time_ms(text))
-
-
 def truncate_to_int(value: Column) -> Column:
     """Cuts a number toward zero to an INT, as an implicit write cast does."""
     return F.when(value.isNotNull(), value.cast("double").cast("int"))

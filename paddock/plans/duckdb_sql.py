@@ -301,5 +301,3 @@ RESULTS_POINTS_UPDATE_SQL = """
 SELECT * EXCLUDE (file_date, points),
        CASE WHEN position <= 10 THEN CAST(11 - position AS FLOAT) ELSE points END AS points
 FROM results WHERE file_date = '2021-03-28'"""
-
-PIT_STOPS_TABLE = PIT_STOPS

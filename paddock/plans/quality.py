@@ -17,14 +17,16 @@ def results_lap_count_check(results: DataFrame, lap_times: DataFrame) -> DataFra
     Only races with at least one recorded lap are checked; a driver with no
     recorded lap in such a race counts 0 laps.
     """
-    laps = (lap_times.groupBy("race_id", "driver_id")
-            .agg(F.count_distinct("lap").alias("lap_rows")))
-    timed_races = lap_times.select("race_id").distinct()
-    checked = (results.where(F.col("race_id").isNotNull() & F.col("driver_id").isNotNull()
-                             & F.col("laps").isNotNull())
-               .join(timed_races, "race_id", "left_semi")
-               .join(laps, ["race_id", "driver_id"], "left")
-               .withColumn("lap_rows", F.coalesce(F.col("lap_rows"), F.lit(0)).cast("long")))
+    # A race has few drivers and each of them few laps, so both fit in a row.
+    driven = (lap_times.groupBy("race_id", "driver_id")
+              .agg(F.size(F.collect_set("lap")).cast("long").alias("lap_rows")))
+    entry = F.when(F.col("driver_id").isNotNull(), F.struct("driver_id", "lap_rows"))
+    timed_races = driven.groupBy("race_id").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("by_driver"))
+    checked = (results.where(F.col("driver_id").isNotNull() & F.col("laps").isNotNull())
+               .join(timed_races, "race_id")
+               .withColumn("lap_rows", F.coalesce(F.try_element_at("by_driver", "driver_id"),
+                                                  F.lit(0).cast("long"))))
     return (checked.where(F.col("laps") != F.col("lap_rows"))
             .select("result_id", "race_id", "driver_id", "laps", "lap_rows"))
 

@@ -1,4 +1,4 @@
-"""Finds licence notices in texts by comparing their lines with templates.
+"""Finds licence notices in texts by comparing their lines and runs of words with templates.
 
 A text's lines, and a short text as a whole, are normalised to lower-case words and compared
 with each template by the Dice coefficient of their sets of word pairs: twice the shared
@@ -6,6 +6,11 @@ pairs over the sum of both sizes.  A coefficient of ``least`` or more is possibl
 sizes differ by less than a factor (2 - least) / least.  So each template is listed under every size
 that it can match, and a plain equality join on the size leaves only those candidates.
 
+**Notices within text.**  Every run of as many words as a template has is compared with it too,
+across line ends and inside long lines.  A match shares at least least / (2 - least) of the
+template's pairs, so only runs around that many of them are looked at.  Shorter runs aren't
+compared: without its first words, a GPL notice is as good as one of the LGPL.
+
 **Odd rows.**  Null, empty and one-word texts match nothing.  Rows that share an id are
 one document with all their lines; rows with a null id are one document too.
 """
@@ -59,10 +64,14 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), BETWEEN_WORDS), lambda w: w != "")
 
 
-def _pairs(words: Column) -> Column:
+def _all_pairs(words: Column) -> Column:
     first = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
     rest = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.array_distinct(F.zip_with(first, rest, lambda a, b: F.concat_ws(" ", a, b)))
+    return F.zip_with(first, rest, lambda a, b: F.concat_ws(" ", a, b))
+
+
+def _pairs(words: Column) -> Column:
+    return F.array_distinct(_all_pairs(words))
 
 
 def telling_words(templates: Mapping[str, list[str]], least: float) -> list[str]:
@@ -85,18 +94,60 @@ def telling_words(templates: Mapping[str, list[str]], least: float) -> list[str]
     return sorted(telling)
 
 
+def _template_pairs(spark: SparkSession, templates: Mapping[str, list[str]]) -> DataFrame:
+    """``license, template_pairs, reach``: distinct word pairs, and how many there are with repeats."""
+    rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(t).alias("notice"))
+                     for name, texts in templates.items() for t in texts])
+    words = _words(F.col("notice"))
+    return spark.range(1).select(F.inline(rows)).select(
+        "license", _pairs(words).alias("template_pairs"), (F.size(words) - 1).alias("reach"))
+
+
 def _sized_templates(spark: SparkSession, templates: Mapping[str, list[str]],
                      least: float) -> DataFrame:
     """Templates as word pairs, once for each number of pairs that a match can have."""
-    rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(t).alias("notice"))
-                     for name, texts in templates.items() for t in texts])
     size = F.size("template_pairs")
     # A little wider, so that rounding excludes no size that is just possible.
     sizes = F.sequence(F.ceil(size * least / (2 - least) - 1e-6).cast("int"),
                        F.floor(size * (2 - least) / least + 1e-6).cast("int"))
-    return (spark.range(1).select(F.inline(rows))
-            .select("license", _pairs(_words(F.col("notice"))).alias("template_pairs"))
-            .withColumn("size", F.explode(sizes)))
+    return _template_pairs(spark, templates).drop("reach").withColumn("size", F.explode(sizes))
+
+
+def _runs(lines: DataFrame, templates: Mapping[str, list[str]], least: float) -> DataFrame:
+    """``id, line, pairs, license, template_pairs``: runs that share enough pairs with a template
+    to match it, if they lie close together; ``line`` is -1 for a run across line ends."""
+    known = _template_pairs(lines.sparkSession, templates)
+    every = F.broadcast(known.select(F.explode("template_pairs").alias("pair"))
+                        .agg(F.collect_set("pair").alias("every")))
+    telling = F.array(*map(F.lit, telling_words(templates, least)))
+    texts = (lines.withColumn("words", F.flatten("lines"))
+             .where((F.size("words") > 1) & F.arrays_overlap("words", telling))
+             .select("id", "lines", _all_pairs(F.col("words")).alias("all_pairs"))
+             .crossJoin(every).withColumn("common", F.array_intersect("all_pairs", "every"))
+             .where(F.size("common") > 0).drop("every"))
+    needed = F.ceil(F.size("template_pairs") * least / (2 - least) - 1e-6).cast("int")
+    likely = texts.join(F.broadcast(known.withColumn("needed", needed)),
+                        F.size(F.array_intersect("common", "template_pairs")) >= F.col("needed"))
+    hits = F.filter(F.sequence(F.lit(1), F.size("all_pairs")), lambda i: F.array_contains(
+        F.col("template_pairs"), F.get("all_pairs", i - 1)))
+
+    def starts(hit: Column, i: Column) -> Column:
+        """Where runs begin that hold this pair of the template and the next ones needed."""
+        low = F.greatest(F.lit(1), F.get("hits", i + F.col("needed") - 1) - F.col("reach") + 1)
+        high = F.least(hit, F.size("all_pairs") - F.col("reach") + 1)
+        return F.when(F.get("hits", i + F.col("needed") - 1).isNotNull() & (low <= high),
+                      F.sequence(low, F.greatest(low, high)))
+
+    def run(start: Column) -> Column:
+        first, last = F.get("line_of", start - 1), F.get("line_of", start - 1 + F.col("reach"))
+        return F.struct(F.when(first == last, first).otherwise(-1).alias("line"), F.array_distinct(
+            F.slice("all_pairs", start, F.col("reach"))).alias("pairs"))
+
+    line_of = F.flatten(F.transform("lines", lambda words, i: F.array_repeat(i, F.size(words))))
+    return (likely.withColumns({"hits": hits, "line_of": line_of})
+            .withColumn("starts", F.array_distinct(F.flatten(F.array_compact(
+                F.transform("hits", starts)))))
+            .select("id", "license", "template_pairs", F.inline(F.transform("starts", run))))
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -105,8 +156,8 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """``id, licenses, license, similarity, line``: all licences found and the best match.
 
     Every document has a row; without a match its list is empty and the rest null.
-    ``line`` counts from 0; -1 is the text as a whole.  Parts with over twice the words that any
-    template could match aren't notices and aren't compared.
+    ``line`` counts from 0; -1 is the text as a whole, or a notice across line ends.  Lines with over
+    twice the words that any template could match are compared in runs only.
     """
     longest = max(len(t.split()) for texts in templates.values() for t in texts)
     most = 2 * math.ceil(longest * (2 - least) / least)
@@ -124,8 +175,10 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # A few hundred rows, whatever the documents.
     candidates = F.broadcast(_sized_templates(docs.sparkSession, templates, least))
     shared = F.size(F.array_intersect("pairs", "template_pairs"))
-    matches = (pairs.join(candidates, "size")
-               .withColumn("similarity", 2 * shared / (F.col("size") + F.size("template_pairs")))
+    compared = pairs.join(candidates, "size").drop("size").unionByName(
+        _runs(lines, templates, least))
+    matches = (compared.withColumn("similarity", 2 * shared / (
+                   F.size("pairs") + F.size("template_pairs")))
                .where(F.col("similarity") >= least))
     best = F.max(F.struct("similarity", (-F.col("line")).alias("up"), "license"))
     found = (matches.groupBy(F.col("id").alias("found_id"))

@@ -1,6 +1,7 @@
-"""Licence matches against a plain comparison of every line with every template."""
+"""Licence matches against a plain comparison of every line and run of words with every template."""
 
 import re
+import textwrap
 
 from paddock.llm import licenses as L
 
@@ -9,20 +10,31 @@ TEXTS = [
     "licensed under the APACHE license version 2.0\nReleased under the MIT License.",
     L.TEMPLATES["MIT"][2].replace("subject to", "subject\nto").replace(" of charge, to", "\nto"),
     "prose " * 4000 + "\nLicensed under CC BY-NC 4.0.", "Licensed under CC BY-NC 4.0. And more " * 3,
+    "This work is licensed under the GNU General Public License, version 3.",
+    "Some prose. " * 300 + L.TEMPLATES["MIT"][2] + " More prose." * 300,
 ]
+#: Long notices wrapped within longer documents.
+WRAPPED = {name: "A program.\n" * 90 + textwrap.fill(L.TEMPLATES[name][-1], 76) + "\nIts manual." * 90
+           for name in ("MIT", "GPL-3.0", "BSD-3-Clause")}
+
+
+def _words(text):
+    return re.findall(r"[^\W_]+", text.lower())
 
 
 def _pairs(text):
-    words = re.findall(r"[^\W_]+", text.lower())
+    words = _words(text) if isinstance(text, str) else text
     return set(zip(words, words[1:], strict=False))
 
 
 def _expected(text):
-    lines = (text or "").splitlines()
+    lines, words = (text or "").splitlines(), _words(text or "")
     found = {}
-    for part in [*lines, text or ""]:
-        for name, templates in L.TEMPLATES.items():
-            for template in templates:
+    for name, templates in L.TEMPLATES.items():
+        for template in templates:
+            n = len(_words(template))
+            runs = [words[i:i + n] for i in range(len(words) - n + 1)]
+            for part in [*lines, text or "", *runs]:
                 a, b = _pairs(part), _pairs(template)
                 value = 2 * len(a & b) / max(1, len(a) + len(b))
                 if value >= L.LEAST:
@@ -45,3 +57,11 @@ def test_matches(spark):
             assert r.license is None and r.line is None
     assert {r.id: r.line for r in rows}[6] == -1
     assert L.find_licenses(docs.limit(0)).count() == 0
+
+
+def test_notices_within_longer_texts(spark):
+    texts = WRAPPED | {"CC-BY-4.0": "See below. Licensed under CC BY 4.0. All other rights are reserved."}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    rows = {r.id: r for r in L.find_licenses(docs).collect()}
+    assert {k: (r.licenses, r.similarity) for k, r in rows.items()} == {k: ([k], 1.0) for k in texts}
+    assert rows["MIT"].line == -1 and rows["CC-BY-4.0"].line == 0

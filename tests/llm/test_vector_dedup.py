@@ -1,6 +1,7 @@
 """Links and components of vectors against all pairs."""
 
 import numpy as np
+import pyarrow as pa
 
 from paddock.llm import vector_dedup as D
 
@@ -39,3 +40,17 @@ def test_links(spark, monkeypatch):
     got = {r.id: (r.n_links, r.component) for r in D.near_duplicates(table).collect()}
     assert got == _expected(rows)
     assert D.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_no_pair_is_missed_in_a_large_label(spark, monkeypatch):
+    monkeypatch.setattr(D, "BLOCK", 3000)
+    rng = np.random.default_rng(7)
+    # Vectors with a common direction, as text embeddings have; every second one has a near copy.
+    x = rng.normal(size=(8000, 64)) + 1
+    x = np.concatenate([x, x[::2] + rng.normal(0, 0.4, (4000, 64))]).astype(np.float32)
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.93).sum(1) - 1
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": list(x),
+                                            "label": np.ones(len(x), np.int32)}))
+    got = {r.id: r.n_links for r in D.near_duplicates(table).collect()}
+    assert expected.sum() > 4000 and got == dict(enumerate(expected.tolist()))

@@ -70,12 +70,12 @@ def test_documents(spark):
     texts = [None, "", " ", "a  b", "\n", "end \n", " lead", "tab\tx", "nul\0x", "x" * 5000] + [
         rng.choice(["", " "]) + rng.choice([" ", " ", ""]).join(rng.choices(words, k=k))
         for k in (1, 2, 5, 30, 30, 400, 3000)]
+    texts += ["one <|endoftext|> two", "<|endoftext|>", "a  <|endoftext|><|endoftext|>\n\n b"]
     rows = [(i, t) for i, t in enumerate(texts)] + [(3, texts[3]), (None, texts[15])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = P.pack(P.pieces(docs, RANKS, capacity=64, keep_ids=True), 64).collect()
 
     library = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     whole = sorted(library.encode(t or "", add_special_tokens=False).ids + [2] for _, t in rows)
     docs_seen, sequences = defaultdict(list), defaultdict(list)
     for r in got:

@@ -7,7 +7,7 @@ Each stage reads the documents that the one before kept, as written in Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import languages, queries, secrets, simhash, toxicity
@@ -35,12 +35,21 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
                       .where(F.col("language") != languages.UNKNOWN))
 
 
+def _row_key() -> Column:
+    """Orders rows by id, null ids last, and tells apart different rows that share one."""
+    # Hashes skip nulls, so it counts which columns are null too.
+    parts = [*map(F.col, COLUMNS), *map(F.isnull, COLUMNS)]
+    return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(*parts).alias("h1"),
+                    F.xxhash64(*reversed(parts)).alias("h2"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
-    found = simhash.near_duplicates(docs)
-    kept = found.where(F.col("id").eqNullSafe(F.col("component"))).select("id").distinct()
-    return (docs.select(*COLUMNS).join(kept, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    keyed = docs.select(*COLUMNS, _row_key().alias("key"))
+    found = simhash.near_duplicates(keyed, id_col="key")
+    kept = found.where(F.col("id") == F.col("component")).select("id").distinct()
+    return (keyed.join(kept, F.col("key") == F.col("id"), "left_semi")
+            .dropDuplicates(["key"]).drop("key"))
 
 
 def black_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

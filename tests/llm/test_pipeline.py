@@ -34,3 +34,14 @@ def test_secrets_are_blacked_out_and_copies_dropped(spark):
     clean = {r.doc_id: (r.text, r.n_chars) for r in C.black_out_secrets(spark, docs, "").collect()}
     assert clean[1] == ("my [SECRET] é", 13) and clean[5] == ("clean text here now", 19)
     assert sorted(r.doc_id for r in C.drop_near_duplicates(spark, docs, "").collect()) == [1, 3, 5]
+
+
+def test_different_texts_that_share_an_id_are_kept(spark):
+    texts = ["the red car leads the race", "rain falls on the empty stands", "a late stop for new tyres",
+             "engines warm up before dawn"]
+    rows = [(i, t, "en", "s", len(t)) for i, t in zip((None, None, 7, 7), texts, strict=True)]
+    rows += [rows[0], (9, texts[0].upper(), "en", "s", 26), (None, None, "x", None, 0), (None, "x", None, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [(r.doc_id, r.text) for r in C.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(9, texts[0].upper()), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, None), (None, "x")], key=str)

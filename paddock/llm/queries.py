@@ -1,7 +1,7 @@
 """The operations of this package applied to whole tables of a folder.
 
 Each function takes a session and a folder holding ``documents.parquet`` (doc_id, text,
-lang, source, n_chars), ``labels.parquet`` (doc_id, quality, toxic) and
+lang, source, n_chars), ``labels.parquet`` (doc_id, quality, toxic), ``benchmark.parquet`` (item_id, text) and
 ``embeddings.parquet`` (vec_id, embedding, label), and returns a row per document, vector or
 piece.  Long outputs (token ids, spans, texts) are returned as digests.
 
@@ -16,7 +16,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import languages, licenses, packing, piece_tokens, secrets, sharding, simhash
+from paddock.llm import (contamination, languages, licenses, packing, piece_tokens, secrets, sharding,
+                         simhash)
 from paddock.llm import toxicity as tox
 from paddock.llm import vector_dedup, vector_search
 from paddock.llm.holdout import held_out
@@ -130,3 +131,14 @@ def pack_documents(docs: DataFrame, tokenizers: str | None = None,
     return packing.pack(found, length).select(
         F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id",
         "offset")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, and of which items."""
+    found = contamination.find_passages(_table(spark, folder, "documents").select("doc_id", "text"),
+                                        _table(spark, folder, "benchmark"))
+    n_hit = contamination.n_hit(F.col("hits"))
+    return found.select("row.doc_id", "n_words", n_hit.alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (n_hit > 0).alias("contaminated"))

@@ -16,8 +16,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import (contamination, languages, licenses, packing, piece_tokens, secrets, sharding,
-                         simhash)
+from paddock.llm import (contamination, languages, licenses, packing, piece_tokens, ranked_search,
+                         secrets, sharding, simhash)
 from paddock.llm import toxicity as tox
 from paddock.llm import vector_dedup, vector_search
 from paddock.llm.holdout import held_out
@@ -142,3 +142,10 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (n_hit > 0).alias("contaminated"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that share most with each benchmark item."""
+    found = ranked_search.best_documents(_table(spark, folder, "documents"),
+                                         _table(spark, folder, "benchmark"))
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")

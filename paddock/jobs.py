@@ -12,6 +12,8 @@ reports read tables an earlier load wrote.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from paddock.plans import presentation as P
 from paddock.plans.pipeline import load_deliveries
 from paddock.schemas import DATASETS
 from paddock.sinks import files, tables
-from paddock.sources.deliveries import LineTables
+from paddock.sources.deliveries import FeedFolders, LineTables
 
 
 # Changes whenever the stored layout changes, so older lakehouses are not reused.
@@ -209,6 +211,22 @@ ingest_lap_times = _ingest_lines("lap_times")
 ingest_qualifying = _ingest_lines("qualifying")
 
 
+def load_feed_files(spark: SparkSession, feed_root: str, data_source: str = "feed",
+                    lake: Lakehouse | None = None) -> DataFrame:
+    """Loads all deliveries from the feed's own files; a profile of every column that arrived."""
+    from paddock.plans.explore import value_profile
+    lake, feed = lake or _fresh_lake(spark, "feed"), FeedFolders(spark, feed_root)
+    profiles = [value_profile(ingest_dataset(spark, feed, dataset, None, data_source, lake), dataset,
+                              leave_out=("ingestion_date",)) for dataset in DATASETS]
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def feed_schema_check(spark: SparkSession, feed_root: str) -> DataFrame:
+    """Where the columns and values of delivered feed files differ from what loading expects."""
+    from paddock.plans.feed_check import feed_issues
+    return feed_issues(FeedFolders(spark, feed_root))
+
+
 def load_all_deliveries(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Runs every delivery end to end into empty layers; final table sizes."""
     from paddock.plans.pipeline import table_sizes
@@ -279,6 +297,40 @@ def qualifying_pace_by_season(spark: SparkSession, raw_dir: str) -> DataFrame:
     return f(processed(spark, raw_dir, "qualifying"), _current_races(spark, raw_dir))
 
 
+def lap_record_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.racing import lap_record_history as f
+    return f(processed(spark, raw_dir, "lap_times"), _current_races(spark, raw_dir))
+
+
+def stint_pace(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.form import stint_pace as f
+    return f(processed(spark, raw_dir, "lap_times"), processed(spark, raw_dir, "pit_stops"))
+
+
+def driver_car_effects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.form import driver_car_effects as f
+    lake = loaded_lakehouse(spark, raw_dir)
+    return f(spark, lake.read(PROCESSED, "results"), lake.read(PROCESSED, "races"), lake.staging)
+
+
+def driver_elo_ratings_by_season(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from paddock.plans.form import elo_ratings_by_season as f
+    lake = loaded_lakehouse(spark, raw_dir)
+    return f(spark, lake.read(PROCESSED, "results"), lake.read(PROCESSED, "races"), lake.staging)
+
+
+def race_entry_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All that is known of each race entry, stored as a presentation table."""
+    from paddock.plans.racing import race_entry_facts as f
+    lake = loaded_lakehouse(spark, raw_dir)
+    rows = f(*[lake.read(PROCESSED, t) for t in (
+        "results", "races", "circuits", "drivers", "constructors", "qualifying", "lap_times",
+        "pit_stops")])
+    tables.overwrite(rows, lake.path(PRESENTATION, "race_entry_facts"))
+    lake.register(PRESENTATION, "race_entry_facts")
+    return lake.read(PRESENTATION, "race_entry_facts")
+
+
 def laps_led_by_season(spark: SparkSession, raw_dir: str) -> DataFrame:
     from paddock.plans.racing import laps_led_by_season as f
     return f(processed(spark, raw_dir, "lap_times"), _current_races(spark, raw_dir))
@@ -461,6 +513,16 @@ def start_history(spark: SparkSession, raw_dir: str, file_date: str = "2021-04-0
                     F.col(CHANGE).alias("change")))
 
 
+def driver_attribute_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every state of a driver's master data, with the deliveries between which it held."""
+    from paddock.operators.periods import validity_periods
+    from paddock.plans.ingest import Batch, processed_rows
+    lines = LineTables(spark, raw_dir).lines("drivers")
+    state = ["driver_ref", "number", "code", "name", "dob", "nationality"]
+    return validity_periods(processed_rows(lines, "drivers", Batch("")), ["driver_id"], "file_date",
+                            state)
+
+
 # -- row changes on a results delivery ---------------------------------------------
 def _results_table(spark: SparkSession, raw_dir: str, file_date: str, name: str):
     """The delivery's results lines, repeats included, stored as a table by race."""
@@ -493,6 +555,26 @@ def results_top10_delete(spark: SparkSession, raw_dir: str,
     return _source_order(tables.read(spark, path))
 
 
+def results_table_versions(spark: SparkSession, raw_dir: str,
+                           file_date: str = "2021-03-28") -> DataFrame:
+    """Updates, deletes from and restores a results table without a key; every version's size."""
+    from paddock.functions.racing import position_points
+    from paddock.operators.versions import VersionedRows
+    lines = LineTables(spark, raw_dir).read("results", file_date)
+    table = VersionedRows(spark, files.unique_child(f"{files.shared_root(spark)}/paddock",
+                                                    "results-versions"), lines.schema)
+    top_ten = F.col("position") <= 10
+    table.write(lines)
+    table.update(1, top_ten, {"points": position_points(F.col("position"))})
+    table.delete(2, top_ten)
+    table.restore(3, earlier=1)
+    sizes = [table.as_of(v).agg(F.count(F.lit(1)).alias("row_count"),
+                                F.sum("points").cast("double").alias("total_points"))
+             .withColumn("version", F.lit(v).cast("long")) for v in range(4)]
+    return (table.history().join(reduce(DataFrame.unionByName, sizes), "version")
+            .select("version", "operation", "changed_rows", "row_count", "total_points"))
+
+
 def results_by_constructor_partitions(spark: SparkSession, raw_dir: str,
                                       file_date: str = "2021-03-28") -> DataFrame:
     """Writes a results delivery partitioned by team and lists the partitions' sizes."""
@@ -538,6 +620,16 @@ def season_results_views(spark: SparkSession, raw_dir: str, race_year: int = 202
     return spark.table(f"{lake.database(PRESENTATION)}.season_race_results")
 
 
+def season_lookups(spark: SparkSession, raw_dir: str,
+                   requests: Sequence[tuple[int | None, str | None]]) -> DataFrame:
+    """A driver's race results in a season, for each (season, name) that a caller asks for."""
+    from paddock.plans.explore import season_lookup
+    found = race_results(spark, raw_dir)
+    return reduce(DataFrame.unionByName, [
+        season_lookup(found, number, year, name)
+        for number, (year, name) in enumerate(requests, start=1)])
+
+
 def external_race_results(spark: SparkSession, raw_dir: str, folder: str | None = None,
                           table: str = "race_results_external") -> DataFrame:
     """Race results kept as an external table whose files outlive dropping it."""

@@ -151,6 +151,7 @@ def _latest_per_key(table: str, keys: str) -> str:
 
 PIT_STOPS = _latest_per_key("pit_stops", "raceId, driverId, stop")
 LAP_TIMES = _latest_per_key("lap_times", "raceId, driverId, lap")
+QUALIFYING = _latest_per_key("qualifying", "qualifyId, raceId")
 
 PIT_STOP_SUMMARY_SQL = f"""
 SELECT raceId AS race_id, driverId AS driver_id, count(*) AS stops,
@@ -301,3 +302,86 @@ RESULTS_POINTS_UPDATE_SQL = """
 SELECT * EXCLUDE (file_date, points),
        CASE WHEN position <= 10 THEN CAST(11 - position AS FLOAT) ELSE points END AS points
 FROM results WHERE file_date = '2021-03-28'"""
+
+
+# A driver's state in every delivery; a run of equal states in neighbouring deliveries is a period.
+DRIVER_ATTRIBUTE_HISTORY_SQL = """
+WITH sent AS (
+  SELECT DISTINCT driverId AS driver_id, driverRef AS driver_ref, number, code,
+         name.forename || ' ' || name.surname AS name, dob, nationality, file_date FROM drivers),
+deliveries AS (
+  SELECT file_date, row_number() OVER (ORDER BY file_date) AS n,
+         lead(file_date) OVER (ORDER BY file_date) AS following
+  FROM (SELECT DISTINCT file_date FROM drivers)),
+numbered AS (
+  SELECT *, n - row_number() OVER (
+    PARTITION BY driver_id, driver_ref, number, code, name, dob, nationality ORDER BY n) AS run
+  FROM sent JOIN deliveries USING (file_date))
+SELECT driver_id, driver_ref, number, code, name, dob, nationality,
+       min(file_date) AS valid_from, CASE WHEN max(n) < (SELECT max(n) FROM deliveries) THEN max(following) END AS valid_to
+FROM numbered GROUP BY driver_id, driver_ref, number, code, name, dob, nationality, run"""
+
+STINT_PACE_SQL = f"""
+WITH laps AS ({LAP_TIMES}), all_stops AS ({PIT_STOPS}),
+stops AS (SELECT DISTINCT raceId, driverId, lap FROM all_stops WHERE lap IS NOT NULL),
+placed AS (
+  SELECT l.raceId, l.driverId, l.lap, l.milliseconds,
+         1 + count(s.lap) FILTER (s.lap < l.lap) AS stint,
+         count(s.lap) FILTER (s.lap IN (l.lap, l.lap - 1)) AS near
+  FROM laps l LEFT JOIN stops s ON s.raceId = l.raceId AND s.driverId = l.driverId
+  WHERE l.raceId IN (SELECT raceId FROM all_stops)
+  GROUP BY l.raceId, l.driverId, l.lap, l.milliseconds),
+marked AS (SELECT *, CASE WHEN near = 0 THEN milliseconds END AS clean FROM placed)
+SELECT raceId AS race_id, driverId AS driver_id, stint, min(lap) AS first_lap, max(lap) AS last_lap,
+       count(*) AS laps, count(clean) AS clean_laps, avg(clean) AS mean_ms,
+       CASE WHEN count(clean) > 1 THEN regr_slope(clean, lap) END AS ms_per_lap
+FROM marked GROUP BY raceId, driverId, stint"""
+
+LAP_RECORD_HISTORY_SQL = "WITH " + PROCESSED_RESULTS + f""",
+timed AS (
+  SELECT l.raceId, l.driverId, l.milliseconds, r.circuitId, r.year, r.round
+  FROM ({LAP_TIMES}) l JOIN cur_races r USING (raceId)
+  WHERE l.milliseconds IS NOT NULL AND r.circuitId IS NOT NULL AND r.year IS NOT NULL),
+best AS (
+  SELECT circuitId, raceId, year, min(milliseconds) AS best, min(min(milliseconds)) OVER (
+    PARTITION BY circuitId ORDER BY year, round NULLS FIRST, raceId
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous
+  FROM timed GROUP BY circuitId, raceId, year, round)
+SELECT DISTINCT b.circuitId AS circuit_id, b.raceId AS race_id, b.year AS race_year,
+       t.driverId AS driver_id, b.best AS milliseconds, b.previous AS previous_ms
+FROM best b JOIN timed t ON t.raceId = b.raceId AND t.milliseconds = b.best
+WHERE b.previous IS NULL OR b.best < b.previous"""
+
+RACE_ENTRY_FACTS_SQL = "WITH " + PROCESSED_RESULTS + f""",
+laps AS ({LAP_TIMES}), stops AS ({PIT_STOPS}), sessions AS ({QUALIFYING})
+SELECT e.resultId AS result_id, e.raceId AS race_id, e.driverId AS driver_id, e.file_date,
+       r.year AS race_year, r.name AS race_name, c.name AS circuit_name,
+       d.name.forename || ' ' || d.name.surname AS driver_name, k.name AS team,
+       (SELECT min(position) FROM sessions q WHERE q.raceId = e.raceId AND q.driverId = e.driverId)
+         AS qualifying_position, e.grid, e.position, e.points,
+       (SELECT count(*) FROM laps l WHERE l.raceId = e.raceId AND l.driverId = e.driverId) AS timed_laps,
+       (SELECT count(*) FROM laps l WHERE l.raceId = e.raceId AND l.driverId = e.driverId
+          AND l.position = 1) AS laps_led,
+       (SELECT min(milliseconds) FROM laps l WHERE l.raceId = e.raceId AND l.driverId = e.driverId)
+         AS best_lap_ms,
+       (SELECT count(*) FROM stops s WHERE s.raceId = e.raceId AND s.driverId = e.driverId) AS stops,
+       (SELECT CAST(sum(milliseconds) AS BIGINT) FROM stops s
+        WHERE s.raceId = e.raceId AND s.driverId = e.driverId) AS stop_ms
+FROM processed_results e LEFT JOIN cur_races r ON r.raceId = e.raceId
+LEFT JOIN cur_circuits c ON c.circuitId = r.circuitId
+LEFT JOIN cur_drivers d ON d.driverId = e.driverId
+LEFT JOIN cur_constructors k ON k.constructorId = e.constructorId"""
+
+# Version 1 rescores the top ten, version 2 deletes it, version 3 is version 1 again.
+RESULTS_TABLE_VERSIONS_SQL = """
+WITH lines AS (SELECT position, points, position <= 10 AS top FROM results
+               WHERE file_date = '2021-03-28'),
+sums AS (
+  SELECT count(*) AS n, count(*) FILTER (top) AS top_n, CAST(sum(points) AS DOUBLE) AS points,
+         CAST(sum(CASE WHEN top THEN 11 - position ELSE points END) AS DOUBLE) AS rescored,
+         CAST(sum(points) FILTER (top IS NOT TRUE) AS DOUBLE) AS others FROM lines)
+SELECT 0 AS version, 'WRITE' AS operation, n AS changed_rows, n AS row_count, points AS total_points
+FROM sums
+UNION ALL SELECT 1, 'UPDATE', top_n, n, rescored FROM sums
+UNION ALL SELECT 2, 'DELETE', top_n, n - top_n, others FROM sums
+UNION ALL SELECT 3, 'RESTORE', top_n, n, rescored FROM sums"""

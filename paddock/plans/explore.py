@@ -4,6 +4,8 @@ joins of races and circuits, per-season points, table profiles and checks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,3 +93,36 @@ def column_profile(df: DataFrame, columns=PROFILED_RESULT_COLUMNS) -> DataFrame:
                               F.col(f"{c}__min").alias("min"),
                               F.col(f"{c}__max").alias("max")) for c in columns])
     return wide.select(F.inline(rows))
+
+
+def value_profile(df: DataFrame, table_name: str, leave_out: Sequence[str] = ()) -> DataFrame:
+    """Per column: the table's rows, those with a value, and how many different values there are.
+
+    Distinct values are exact.  They are reduced where they lie before they are counted, so a
+    value that most rows share is no burden.
+    """
+    columns = [c for c in df.columns if c not in leave_out]
+    wide = df.agg(F.count(F.lit(1)).alias("rows"),
+                  *[F.count(c).alias(f"{c}__n") for c in columns],
+                  *[F.count_distinct(c).alias(f"{c}__distinct") for c in columns])
+    return wide.select(F.inline(F.array(*[
+        F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
+                 F.col("rows").alias("row_count"), F.col(f"{c}__n").alias("non_null"),
+                 F.col(f"{c}__distinct").alias("distinct_values")) for c in columns])))
+
+
+SEASON_LOOKUP_SQL = """
+SELECT :request AS request, race_id, race_name, team, grid, position, points
+FROM {race_results}
+WHERE race_year = :race_year AND driver_name <=> CAST(:driver_name AS STRING)"""
+
+
+def season_lookup(race_results: DataFrame, request: int, race_year: int | None,
+                  driver_name: str | None) -> DataFrame:
+    """One driver's results of a season; a missing name finds the results without one.
+
+    What the caller sends is bound to markers as values, so quotes in it have no meaning.
+    """
+    return race_results.sparkSession.sql(
+        SEASON_LOOKUP_SQL, args={"request": request, "race_year": race_year,
+                                 "driver_name": driver_name}, race_results=race_results)

@@ -151,3 +151,49 @@ def qualifying_pace_by_season(qualifying: DataFrame, races: DataFrame) -> DataFr
             .agg(F.count(F.lit(1)).alias("races"),
                  F.count_if(F.col("best") == F.col("fastest")).alias("fastest_count"),
                  F.avg(gap).alias("mean_gap_pct")))
+
+
+def lap_record_history(lap_times: DataFrame, races: DataFrame) -> DataFrame:
+    """Races in which a circuit's lap record fell, with the drivers who set the new one."""
+    timed = (lap_times.where("milliseconds is not null")
+             .join(races.where("circuit_id is not null and race_year is not null")
+                   .select("race_id", "circuit_id", "race_year", "round"), "race_id"))
+    race = ["circuit_id", "race_id", "race_year", "round"]
+    best = timed.groupBy(*race).agg(F.min("milliseconds").alias("milliseconds"))
+    # One row per race is left here, so a circuit's history is short.
+    earlier = (Window.partitionBy("circuit_id").orderBy("race_year", "round", "race_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    records = (best.withColumn("previous_ms", F.min("milliseconds").over(earlier))
+               .where("previous_ms is null or milliseconds < previous_ms"))
+    return (timed.select("race_id", "milliseconds", "driver_id")
+            .join(records, ["race_id", "milliseconds"]).distinct()
+            .select("circuit_id", "race_id", "race_year", "driver_id", "milliseconds", "previous_ms"))
+
+
+def race_entry_facts(results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
+                     constructors: DataFrame, qualifying: DataFrame, lap_times: DataFrame,
+                     pit_stops: DataFrame) -> DataFrame:
+    """Each processed result with its race, people and car, qualifying, laps and stops.
+
+    Laps, stops and sessions are summed up per race and driver first, so the joins have at most one
+    match for a result.  What isn't known is null, and 0 where it is counted.
+    """
+    entry = ["race_id", "driver_id"]
+    sessions = qualifying.groupBy(*entry).agg(F.min("position").alias("qualifying_position"))
+    laps = lap_times.groupBy(*entry).agg(
+        F.count(F.lit(1)).alias("timed_laps"), F.count_if(F.col("position") == 1).alias("laps_led"),
+        F.min("milliseconds").alias("best_lap_ms"))
+    stops = pit_stops.groupBy(*entry).agg(F.count(F.lit(1)).alias("stops"),
+                                          F.sum("milliseconds").alias("stop_ms"))
+    held = (races.select("race_id", "race_year", F.col("name").alias("race_name"), "circuit_id")
+            .join(circuits.select("circuit_id", F.col("name").alias("circuit_name")), "circuit_id",
+                  "left").drop("circuit_id"))
+    counted = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("timed_laps", "laps_led", "stops")]
+    return (results.join(held, "race_id", "left")
+            .join(drivers.select("driver_id", F.col("name").alias("driver_name")), "driver_id", "left")
+            .join(constructors.select("constructor_id", F.col("name").alias("team")), "constructor_id",
+                  "left")
+            .join(sessions, entry, "left").join(laps, entry, "left").join(stops, entry, "left")
+            .select("result_id", *entry, "file_date", "race_year", "race_name", "circuit_name",
+                    "driver_name", "team", "qualifying_position", "grid", "position", "points",
+                    *counted[:2], "best_lap_ms", counted[2], "stop_ms"))

@@ -34,6 +34,25 @@ class FeedFile:
     header: bool = False
     multi_line: bool = False
 
+    @property
+    def writing(self) -> dict[str, str]:
+        """Options with which Spark writes such a file so that every value survives.
+
+        CSV doubles quotes inside values, keeps outer spaces and line breaks, and tells an
+        empty text (``""``) from a null (nothing).
+        """
+        if self.fmt == "json":
+            return {"multiLine": str(self.multi_line).lower()}
+        return {"header": str(self.header).lower(), "multiLine": "true", "lineSep": "\n",
+                "escape": '"', "ignoreLeadingWhiteSpace": "false",
+                "ignoreTrailingWhiteSpace": "false"}
+
+    @property
+    def options(self) -> dict[str, str]:
+        """Options with which Spark reads it back."""
+        # What the reader takes for a null must differ from an empty text; no text is this one.
+        return self.writing | ({"nullValue": "\uffff"} if self.fmt == "csv" else {})
+
 
 # The feed's file names and formats per dataset.
 FEED_FILES: dict[str, FeedFile] = {
@@ -90,12 +109,8 @@ class FeedFolders:
 
     def reader(self, dataset: str):
         spec = FEED_FILES[dataset]
-        r = self.spark.read.schema(SOURCE_SCHEMAS[dataset]).format(spec.fmt)
-        if spec.fmt == "csv":
-            r = r.option("header", spec.header)
-        if spec.multi_line:
-            r = r.option("multiLine", True)
-        return r
+        return (self.spark.read.schema(SOURCE_SCHEMAS[dataset]).format(spec.fmt)
+                .options(**spec.options))
 
     def read(self, dataset: str, file_date: str) -> DataFrame:
         df = self.reader(dataset).load(self.path(dataset, file_date))
@@ -123,12 +138,9 @@ def register_raw_tables(spark: SparkSession, source: LineTables | FeedFolders, f
             spark.sql(f"DROP {kind} IF EXISTS {name}")
         if isinstance(source, FeedFolders):
             spec = FEED_FILES[dataset]
-            options = {"multiLine": str(spec.multi_line).lower()}
-            if spec.fmt == "csv":
-                options["header"] = str(spec.header).lower()
             spark.catalog.createTable(
                 name, path=source.path(dataset, file_date), source=spec.fmt,
-                schema=SOURCE_SCHEMAS[dataset], **options)
+                schema=SOURCE_SCHEMAS[dataset], **spec.options)
             table = spark.table(name).withColumn("file_date", F.lit(file_date))
         else:
             cols = ", ".join(f"`{f.name}`" for f in line_schema(dataset).fields)

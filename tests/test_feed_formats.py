@@ -1,43 +1,106 @@
-"""The feed's own file formats read back to the same lines as the Parquet layout."""
+"""Feed files read back to the lines they were written from, and faulty files are found out."""
 
-import json
+import pytest
+from pyspark.sql import functions as F
 
 from frames import spark_rows
-from paddock.sources.deliveries import FEED_FILES, FeedFolders, LineTables
-from paddock.plans.ingest import Batch, processed_rows
+from paddock import jobs
+from paddock.lakehouse import PROCESSED, Lakehouse
+from paddock.plans.explore import value_profile
+from paddock.plans.feed_check import feed_issues
+from paddock.schemas import DATASETS, SOURCE_SCHEMAS
+from paddock.sinks.feeds import write_feed
+from paddock.sources.deliveries import FeedFolders, LineTables, register_raw_tables
 
+DATE = "2021-03-28"
+TEXTS = ["\\N", "", None, " a ", 'say "hi"', '"', '""', "a,b", "x\ny", "x\r\ny", "\r", "\\", '\\"',
+         "#5", "'", "é\t", "null", " ", "  "]
 
-def test_feed_files_round_trip(spark, raw, scratch):
-    lines = LineTables(spark, raw)
-    feed = FeedFolders(spark, f"{scratch}/feed")
-    d = "2021-03-28"
-    for dataset, spec in FEED_FILES.items():
-        df = lines.read(dataset, d).drop("file_date")
-        target = feed.path(dataset, d)
-        if spec.fmt == "csv":
-            (df.coalesce(1).write.option("header", spec.header).option("nullValue", "")
-             .csv(target if not spec.header else target + ".parts"))
-            if spec.header:
-                # A single named CSV file, as the feed sends it.
-                import glob
-                import shutil
-                part = glob.glob(f"{target}.parts/part-*.csv")[0]
-                shutil.copyfile(part, target)
-        elif spec.multi_line:
-            # A JSON array spread over several lines.
-            import os
-            os.makedirs(target if dataset == "qualifying" else os.path.dirname(target),
-                        exist_ok=True)
-            records = [json.loads(r) for r in df.toJSON().collect()]
-            out = f"{target}/part-0.json" if dataset == "qualifying" else target
-            with open(out, "w") as fh:
-                json.dump(records, fh, indent=2, default=str)
+
+def _odd_lines(spark, dataset):
+    """Lines whose texts are hard to keep in a file; made up for the test."""
+    schema = SOURCE_SCHEMAS[dataset]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "i int, t string")
+    columns = []
+    for k, f in enumerate(schema.fields):
+        kind = f.dataType.simpleString()
+        if kind == "string":
+            columns.append(F.col("t") if k % 2 else F.reverse("t"))
+        elif kind.startswith("struct"):
+            columns.append(F.struct(F.col("t").alias("forename"), F.reverse("t").alias("surname")))
+        elif kind == "date":
+            columns.append(F.date_add(F.lit("1950-01-01"), F.col("i")))
         else:
-            df.coalesce(1).write.json(target + ".parts")
-            import glob
-            import shutil
-            shutil.copyfile(glob.glob(f"{target}.parts/part-*.json")[0], target)
-    for dataset in ("results", "lap_times", "qualifying", "pit_stops", "drivers", "circuits"):
-        a = processed_rows(lines.read(dataset, d), dataset, Batch(d)).drop("ingestion_date")
-        b = processed_rows(feed.read(dataset, d), dataset, Batch(d)).drop("ingestion_date")
-        assert spark_rows(a) == spark_rows(b), dataset
+            columns.append(F.when(F.col("i") != 3, F.col("i") + 0.5 * (kind in ("float", "double")))
+                           .cast(kind))
+    return rows.select(*[c.cast(f.dataType).alias(f.name)
+                         for c, f in zip(columns, schema.fields, strict=True)])
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_odd_texts_survive(spark, scratch, dataset):
+    feed, lines = FeedFolders(spark, scratch), _odd_lines(spark, dataset)
+    write_feed(lines, feed, dataset, DATE, rows_per_document=7)
+    assert feed.deliveries() == [DATE]
+    back = feed.read(dataset, DATE).drop("file_date")
+    assert back.schema.simpleString() == lines.schema.simpleString()
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, lines.collect()))
+
+
+@pytest.fixture(scope="module")
+def feed(spark, raw, tmp_path_factory):
+    feed, source = FeedFolders(spark, str(tmp_path_factory.mktemp("feed"))), LineTables(spark, raw)
+    for date in source.deliveries():
+        for dataset in DATASETS:
+            write_feed(source.read(dataset, date).drop("file_date"), feed, dataset, date,
+                       null_fields=True)
+    return feed
+
+
+def test_files_load_as_line_tables_do(spark, raw, feed, scratch):
+    lake = Lakehouse(spark, scratch, catalog=False)
+    found = jobs.load_feed_files(spark, feed.root, lake=lake)
+    stored = jobs.loaded_lakehouse(spark, raw)
+    expected = [r for d in DATASETS
+                for r in spark_rows(value_profile(stored.read(PROCESSED, d), d, ("ingestion_date",)))]
+    assert spark_rows(found) == sorted(expected, key=lambda r: tuple((x is None, str(x)) for x in r))
+    results, other = lake.read(PROCESSED, "results"), stored.read(PROCESSED, "results")
+    assert spark_rows(results.drop("ingestion_date")) == spark_rows(other.drop("ingestion_date"))
+
+
+def test_raw_tables_over_files(spark, raw, feed):
+    counts = register_raw_tables(spark, feed, DATE, "raw_files")
+    lines = LineTables(spark, raw)
+    assert {r.dataset: r.row_count for r in counts.collect()} == {
+        d: lines.read(d, DATE).count() for d in DATASETS}
+
+
+def test_value_profile(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "A"), (None, "a "), (2, None)], "n int, t string")
+    assert sorted(map(tuple, value_profile(rows, "x").collect())) == [
+        ("x", "n", 4, 3, 2), ("x", "t", 4, 3, 3)]
+
+
+def test_faulty_files_are_found(spark, raw, feed, scratch):
+    assert feed_issues(feed, [DATE]).count() == 0
+    bad, lines = FeedFolders(spark, scratch), LineTables(spark, raw)
+
+    def write(dataset, rows):
+        write_feed(rows, bad, dataset, DATE, null_fields=True)
+
+    races, stops = lines.read("races", DATE).drop("file_date"), lines.read("pit_stops", DATE)
+    laps = lines.read("lap_times", DATE).drop("file_date").limit(20)
+    write("races", races.select("raceId", F.col("round").alias("YEAR"), F.col("year").alias("round"),
+                                F.lit("x").alias("circuitId"), "name", "date", "url"))
+    write("pit_stops", stops.drop("file_date", "duration").withColumn("Stop", F.lit("2"))
+          .withColumn("weather", F.lit(None).cast("string")))
+    write("lap_times", laps.withColumn("position", F.lit("1st")).withColumn("more", F.lit(1)))
+    write("drivers", lines.read("drivers", DATE).drop("file_date").withColumn("dob", F.lit("1.2.1990")))
+    found = {tuple(r)[1:] for r in feed_issues(
+        bad, [DATE], ["races", "pit_stops", "lap_times", "drivers"]).collect()}
+    n, m, d = races.count(), stops.count(), lines.read("drivers", DATE).count()
+    assert found == {
+        ("races", "time", "missing", n), ("races", "circuitId", "unreadable", n),
+        ("pit_stops", "duration", "missing", m), ("pit_stops", "weather", "extra", m),
+        ("pit_stops", "stop", "unreadable", m), ("lap_times", "position", "unreadable", 20),
+        ("lap_times", "_c6", "extra", 20), ("drivers", "dob", "unreadable", d)}

@@ -49,6 +49,11 @@ CASES = {
     "results_by_constructor_partitions": Q.RESULTS_BY_CONSTRUCTOR_PARTITIONS_SQL,
     "results_top10_delete": Q.RESULTS_TOP10_DELETE_SQL,
     "results_points_update": Q.RESULTS_POINTS_UPDATE_SQL,
+    "driver_attribute_history": Q.DRIVER_ATTRIBUTE_HISTORY_SQL,
+    "stint_pace": Q.STINT_PACE_SQL,
+    "lap_record_history": Q.LAP_RECORD_HISTORY_SQL,
+    "race_entry_facts": Q.RACE_ENTRY_FACTS_SQL,
+    "results_table_versions": Q.RESULTS_TABLE_VERSIONS_SQL,
 }
 
 SCALES = ("sf0.001", "odd")

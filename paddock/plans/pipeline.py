@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from paddock.lakehouse import PRESENTATION, PROCESSED, Lakehouse
 from paddock.plans import presentation as P
 from paddock.plans.ingest import Batch, ingest
 from paddock.schemas import DATASETS
+from paddock.session import at_once
 from paddock.sinks import files
 
 PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings",
@@ -30,7 +32,8 @@ def run_delivery(lake: Lakehouse, source, file_date: str, data_source: str = "fe
                  register: bool = True) -> None:
     """Loads one delivery end to end: ingestion, then the presentation refresh."""
     batch = Batch(file_date, data_source, now)
-    touched = {dataset: ingest(lake, source, dataset, batch) for dataset in DATASETS}
+    steps = [partial(ingest, lake, source, dataset, batch) for dataset in DATASETS]
+    touched = dict(zip(DATASETS, at_once(lake.spark, *steps), strict=True))
     if not ingest_only:
         refresh_presentation(lake, batch, touched["results"])
     if register:
@@ -45,9 +48,11 @@ def register_tables(lake: Lakehouse) -> None:
 
 def refresh_presentation(lake: Lakehouse, batch: Batch, buckets: Sequence | None = None) -> None:
     """``buckets``: the partitions of results that hold the delivery, if known."""
-    seasons = P.refresh_race_results(lake, batch, buckets)
-    P.refresh_standings(lake, seasons)
-    P.refresh_calculated_merge(lake, batch, buckets)
+    def results_and_standings() -> None:
+        P.refresh_standings(lake, P.refresh_race_results(lake, batch, buckets))
+
+    at_once(lake.spark, results_and_standings,
+            partial(P.refresh_calculated_merge, lake, batch, buckets))
 
 
 def load_deliveries(lake: Lakehouse, source, file_dates: Sequence[str],

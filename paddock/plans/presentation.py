@@ -16,6 +16,7 @@ functions persist them incrementally.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from paddock.functions.racing import position_points, truncate_to_int
 from paddock.lakehouse import PRESENTATION, PROCESSED, RACE_BUCKET, Lakehouse
 from paddock.plans.ingest import Batch, race_bucket
+from paddock.session import at_once
 from paddock.sinks import files, tables
 
 RACE_RESULTS_COLUMNS = (
@@ -99,7 +101,7 @@ def refresh_race_results(lake: Lakehouse, batch: Batch, buckets: Sequence | None
     # Partitioned by a range of race ids, a function of the merge key: a race
     # whose season is corrected later still finds its stored rows.
     tables.upsert_table(lake.spark, rows, path, ["race_id", "driver_name"], RACE_BUCKET,
-                        lake.staging, check_unique=False)
+                        lake.staging, check_unique=False, stored=True)
     files.remove_own(lake.spark, rows_path)
     return seasons
 
@@ -163,14 +165,17 @@ def refresh_standings(lake: Lakehouse, seasons: DataFrame) -> None:
     # Seasons whose results all moved away.
     gone = sorted(years - {r["race_year"] for r in staged.select("race_year").distinct().collect()},
                   key=str)
-    for table, group in (("driver_standings", DRIVER_GROUP),
-                         ("constructor_standings", TEAM_GROUP)):
+
+    def refresh(table: str, group: list[str]) -> None:
         rows = standings(staged, group)
         path = lake.path(PRESENTATION, table)
         if tables.exists(lake.spark, path):
             tables.replace_partitions(lake.spark, rows, path, lake.staging, emptied=gone)
         else:
             tables.overwrite(rows, path, "race_year")
+
+    at_once(lake.spark, partial(refresh, "driver_standings", DRIVER_GROUP),
+            partial(refresh, "constructor_standings", TEAM_GROUP))
     files.remove_own(lake.spark, stage_path)
 
 

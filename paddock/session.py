@@ -6,6 +6,10 @@ settings the caller left unset, so a cluster's own configuration wins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
@@ -41,3 +45,13 @@ def local_session(checkpoint_dir: str, cores: int = 8, shuffle_partitions: int =
     spark.sparkContext.setLogLevel("ERROR")
     spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return configure(spark)
+
+
+def at_once(spark: SparkSession, *steps: Callable) -> list:
+    """Runs steps that write different tables side by side, so that none leaves the cluster idle.
+
+    Returns their results in order; all have ended when the first error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [r.result() for r in running]

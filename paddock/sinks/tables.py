@@ -130,23 +130,34 @@ def in_partitions(rows: DataFrame, partition_by: str, values: Sequence) -> DataF
 
 # -- row changes -----------------------------------------------------------------
 def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str],
-                 partition_by: str, staging_root: str, check_unique: bool = True) -> list:
+                 partition_by: str, staging_root: str, check_unique: bool = True,
+                 stored: bool = False) -> list:
     """Keyed upsert into a partitioned table; the first load creates the table.
 
     ``source`` must already carry the partition column, which must be a
     function of the keys, so that a key never moves between partitions.  Only
     partitions that receive source rows are read and rewritten; returns them.
+    The source is computed once: its rows are staged unless they come from a
+    ``stored`` table.
     """
+    if not exists(spark, path):
+        if check_unique:
+            M.check_unique_keys(source, keys)
+        overwrite(source, path, partition_by)
+        return partition_values(read(spark, path), partition_by)
+    staged = None
+    if not stored:
+        source, staged = stage(spark, source, staging_root)
     if check_unique:
         M.check_unique_keys(source, keys)
     touched = partition_values(source, partition_by)
-    if not exists(spark, path):
-        overwrite(source, path, partition_by)
-    elif touched:
+    if touched:
         target = read(spark, path)
         merged = M.upsert(in_partitions(target, partition_by, touched),
                           source.select(*target.columns), keys)
         replace_partitions(spark, merged, path, staging_root)
+    if staged:
+        files.remove_own(spark, staged)
     return touched
 
 
@@ -155,6 +166,7 @@ def merge_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequenc
                 staging_root: str, empty_target: Callable[[], DataFrame],
                 check_unique: bool = True) -> None:
     """Column-wise keyed merge (see :func:`paddock.operators.merge.merge_columns`)."""
+    source, staged = stage(spark, source, staging_root)
     if check_unique:
         M.check_unique_keys(source, keys)
     if not exists(spark, path):
@@ -164,6 +176,7 @@ def merge_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequenc
         current = in_partitions(read(spark, path), partition_by, touched)
         replace_partitions(spark, M.merge_columns(current, source, keys, update, insert), path,
                            staging_root)
+    files.remove_own(spark, staged)
 
 
 def delete_from_table(spark: SparkSession, path: str, predicate: Column,

@@ -11,24 +11,48 @@ across line ends and inside long lines.  A match shares at least least / (2 - le
 template's pairs, so only runs around that many of them are looked at.  Shorter runs aren't
 compared: without its first words, a GPL notice is as good as one of the LGPL.
 
+**Similar licences.**  Many notices differ in a name or a number only.  So a match must hold the same
+``MARKS`` as its template, and gives way to a better match of another licence that overlaps it.
+
 **Odd rows.**  Null, empty and one-word texts match nothing.  Rows that share an id are
 one document with all their lines; rows with a null id are one document too.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Notices by the licence's SPDX identifier.
+from paddock.llm.staging import staged
+
+_GNU = ("{0} is free software{2} you can redistribute it and/or modify it under the terms of the GNU "
+        "{1}General Public License as published by the Free Software Foundation{3} either version {4} "
+        "of the License, or (at your option) any later version.")
+_GNU_TITLE = ("GNU {0}GENERAL PUBLIC LICENSE Version {1} Copyright (C) {2} Free Software Foundation, "
+              "Inc. Everyone is permitted to copy and distribute verbatim copies of this license "
+              "document, but changing it is not allowed.")
+_BSD_START = ("Redistribution and use in source and binary forms, with or without modification, are "
+              "permitted provided that the following conditions are met: 1. Redistributions of source "
+              "code must retain the above copyright notice, this list of conditions and the following "
+              "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+              "this list of conditions and the following disclaimer in the documentation and/or other "
+              "materials provided with the distribution. ")
+_BSD_NAME = ("3. Neither the name of the copyright holder nor the names of its contributors may be used "
+             "to endorse or promote products derived from this software without specific prior written "
+             "permission. ")
+_BSD_END = ("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS "
+            "OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+            "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.")
+#: Notices by the licence's SPDX identifier.  Long licences are told by how their text begins.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    'Licensed under the Apache License, Version 2.0 (the "License"); you may not '
-                   "use this file except in compliance with the License."],
+                   "use this file except in compliance with the License.",
+                   "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND "
+                   "CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"],
     "MIT": ["Released under the MIT License.", "This project is licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             'software and associated documentation files (the "Software"), to deal in the Software '
@@ -36,24 +60,43 @@ TEMPLATES = {
             "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
             "permit persons to whom the Software is furnished to do so, subject to the following "
             "conditions:"],
+    "ISC": ["Licensed under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+            "without fee is hereby granted, provided that the above copyright notice and this "
+            "permission notice appear in all copies."],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the "
-                "terms of the GNU General Public License as published by the Free Software "
-                "Foundation, either version 3 of the License, or (at your option) any later version."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3."],
+                _GNU.format("This program", "", ":", ",", "3"),
+                _GNU_TITLE.format("", "3, 29 June 2007", "2007")],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
+                _GNU.format("This program", "", ";", ";", "2"),
+                _GNU_TITLE.format("", "2, June 1991", "1989, 1991")],
+    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3.",
+                 _GNU.format("This library", "Lesser ", ":", ",", "3"),
+                 _GNU_TITLE.format("LESSER ", "3, 29 June 2007", "2007")],
+    "LGPL-2.1": ["Licensed under the GNU Lesser General Public License, version 2.1.",
+                 _GNU.format("This library", "Lesser ", ";", ";", "2.1"),
+                 _GNU_TITLE.format("LESSER ", "2.1, February 1999", "1991, 1999")],
+    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3.",
+                 _GNU.format("This program", "Affero ", ":", ",", "3"),
+                 _GNU_TITLE.format("AFFERO ", "3, 19 November 2007", "2007")],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, "
                 "v. 2.0."],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.",
-                     "Redistribution and use in source and binary forms, with or without "
-                     "modification, are permitted provided that the following conditions are met:"],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", _BSD_START + _BSD_END],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", _BSD_START + _BSD_NAME + _BSD_END],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons "
                   "Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons "
+                     "Attribution-ShareAlike 4.0 International License."],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons "
+                     "Attribution-NonCommercial 4.0 International License."],
     "CC0-1.0": ["This work is dedicated to the public domain under CC0 1.0."],
 }
+#: Word pairs that tell licences of one family apart.  A match has those of its template, no others.
+MARKS = ("gnu general", "gnu lesser", "gnu affero", "gnu library", "version 1", "version 2", "version 3",
+         "2 1", "v 1", "v 2", "v 3", "bsd 2", "bsd 3", "bsd 4", "by 4", "by 3", "by sa", "by nc", "by nd",
+         "nc sa", "nc nd", "attribution 4", "attribution 3", "attribution sharealike",
+         "attribution noncommercial", "attribution noderivatives", "noncommercial sharealike",
+         "noncommercial noderivatives")
 #: Least coefficient of a match.
 LEAST = 0.8
 #: What parts words.
@@ -114,15 +157,15 @@ def _sized_templates(spark: SparkSession, templates: Mapping[str, list[str]],
 
 
 def _runs(lines: DataFrame, templates: Mapping[str, list[str]], least: float) -> DataFrame:
-    """``id, line, pairs, license, template_pairs``: runs that share enough pairs with a template
-    to match it, if they lie close together; ``line`` is -1 for a run across line ends."""
+    """``key, line, first, words, pairs, license, template_pairs``: runs that share enough pairs with a
+    template to match it, if they lie close together; ``line`` is -1 for a run across line ends."""
     known = _template_pairs(lines.sparkSession, templates)
     every = F.broadcast(known.select(F.explode("template_pairs").alias("pair"))
                         .agg(F.collect_set("pair").alias("every")))
     telling = F.array(*map(F.lit, telling_words(templates, least)))
     texts = (lines.withColumn("words", F.flatten("lines"))
              .where((F.size("words") > 1) & F.arrays_overlap("words", telling))
-             .select("id", "lines", _all_pairs(F.col("words")).alias("all_pairs"))
+             .select("key", "lines", _all_pairs(F.col("words")).alias("all_pairs"))
              .crossJoin(every).withColumn("common", F.array_intersect("all_pairs", "every"))
              .where(F.size("common") > 0).drop("every"))
     needed = F.ceil(F.size("template_pairs") * least / (2 - least) - 1e-6).cast("int")
@@ -140,14 +183,32 @@ def _runs(lines: DataFrame, templates: Mapping[str, list[str]], least: float) ->
 
     def run(start: Column) -> Column:
         first, last = F.get("line_of", start - 1), F.get("line_of", start - 1 + F.col("reach"))
-        return F.struct(F.when(first == last, first).otherwise(-1).alias("line"), F.array_distinct(
-            F.slice("all_pairs", start, F.col("reach"))).alias("pairs"))
+        return F.struct(F.when(first == last, first).otherwise(-1).alias("line"),
+                        (start - 1).alias("first"), (F.col("reach") + 1).alias("words"),
+                        F.array_distinct(F.slice("all_pairs", start, F.col("reach"))).alias("pairs"))
 
     line_of = F.flatten(F.transform("lines", lambda words, i: F.array_repeat(i, F.size(words))))
     return (likely.withColumns({"hits": hits, "line_of": line_of})
             .withColumn("starts", F.array_distinct(F.flatten(F.array_compact(
                 F.transform("hits", starts)))))
-            .select("id", "license", "template_pairs", F.inline(F.transform("starts", run))))
+            .select("key", "license", "template_pairs", F.inline(F.transform("starts", run))))
+
+
+def _best_of_overlapping(matches: DataFrame) -> DataFrame:
+    """Leaves out matches that overlap a better one of another licence."""
+    # Runs that begin close together show the same notice; the best one stands for them.
+    matches = (matches.groupBy("key", "license", F.floor(F.col("first") / F.col("words")).alias("cell"))
+               .agg(F.max_by(F.struct("similarity", "shared", "line", "first", "words"),
+                             F.struct("similarity", "shared", -F.col("first"))).alias("m"))
+               .select("key", "license", "m.*"))
+    longest = matches.agg(F.max("words")).first()[0] or 0
+    near = Window.partitionBy("key").orderBy("first").rangeBetween(-longest, longest)
+    rank = F.struct("similarity", "shared", "license")
+    others = F.collect_list(F.struct("first", "words", "license", rank.alias("rank"))).over(near)
+    beaten = F.exists("near", lambda o: (o["license"] != F.col("license")) & (o["rank"] > rank)
+                      & (o["first"] < F.col("first") + F.col("words"))
+                      & (F.col("first") < o["first"] + o["words"]))
+    return matches.withColumn("near", others).where(~beaten).drop("near")
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -156,32 +217,38 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """``id, licenses, license, similarity, line``: all licences found and the best match.
 
     Every document has a row; without a match its list is empty and the rest null.
-    ``line`` counts from 0; -1 is the text as a whole, or a notice across line ends.  Lines with over
-    twice the words that any template could match are compared in runs only.
+    ``line`` counts from 0; -1 is the text as a whole, or a notice across line ends.
     """
-    longest = max(len(t.split()) for texts in templates.values() for t in texts)
-    most = 2 * math.ceil(longest * (2 - least) / least)
-    own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = own.select("id", F.transform(F.split("text", r"\R"), _words).alias("lines"))
+    own = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    key = F.struct("id", F.xxhash64("text").alias("text"), F.char_length("text").alias("length"))
+    lines = own.select(key.alias("key"), F.transform(F.split("text", r"\R"), _words).alias("lines"))
+    before = F.aggregate(F.slice("lines", 1, F.col("line")), F.lit(0), lambda n, w: n + F.size(w))
     # A text of one line is that line; else the whole text comes after its lines.
     parts = F.when(F.size("lines") > 1, F.concat("lines", F.array(F.flatten("lines")))
                    ).otherwise(F.col("lines"))
     telling = F.array(*map(F.lit, telling_words(templates, least)))
-    pairs = (lines.select("id", F.size("lines").alias("n"), F.posexplode(parts).alias("line", "words"))
-             .where(F.size("words").between(2, most) & F.arrays_overlap("words", telling))
-             .select("id", F.when(F.col("line") < F.col("n"), F.col("line")).otherwise(-1)
-                     .alias("line"), _pairs(F.col("words")).alias("pairs"))
+    inner = F.col("line") < F.size("lines")
+    pairs = (lines.select("key", "lines", F.posexplode(parts).alias("line", "part"))
+             .where((F.size("part") > 1) & F.arrays_overlap("part", telling))
+             .select("key", F.when(inner, F.col("line")).otherwise(-1).alias("line"),
+                     F.when(inner, before).otherwise(0).alias("first"), F.size("part").alias("words"),
+                     _pairs(F.col("part")).alias("pairs"))
              .withColumn("size", F.size("pairs")))
     # A few hundred rows, whatever the documents.
     candidates = F.broadcast(_sized_templates(docs.sparkSession, templates, least))
-    shared = F.size(F.array_intersect("pairs", "template_pairs"))
-    compared = pairs.join(candidates, "size").drop("size").unionByName(
-        _runs(lines, templates, least))
-    matches = (compared.withColumn("similarity", 2 * shared / (
-                   F.size("pairs") + F.size("template_pairs")))
-               .where(F.col("similarity") >= least))
+    compared = pairs.join(candidates, "size").drop("size").unionByName(_runs(lines, templates, least))
+    marks = F.array(*map(F.lit, MARKS))
+
+    def marked(held: str) -> Column:
+        return F.array_sort(F.array_intersect(held, marks))
+
+    matches = staged(
+        compared.withColumn("shared", F.size(F.array_intersect("pairs", "template_pairs")))
+        .withColumn("similarity", 2 * F.col("shared") / (F.size("pairs") + F.size("template_pairs")))
+        .where((F.col("similarity") >= least) & (marked("pairs") == marked("template_pairs")))
+        .drop("pairs", "template_pairs"))
     best = F.max(F.struct("similarity", (-F.col("line")).alias("up"), "license"))
-    found = (matches.groupBy(F.col("id").alias("found_id"))
+    found = (_best_of_overlapping(matches).groupBy(F.col("key.id").alias("found_id"))
              .agg(F.array_sort(F.collect_set("license")).alias("licenses"), best.alias("best")))
     return (own.select("id").join(found, F.col("id").eqNullSafe(F.col("found_id")), "left")
             .select("id", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"),

@@ -15,7 +15,7 @@ TEXTS = [
 ]
 #: Long notices wrapped within longer documents.
 WRAPPED = {name: "A program.\n" * 90 + textwrap.fill(L.TEMPLATES[name][-1], 76) + "\nIts manual." * 90
-           for name in ("MIT", "GPL-3.0", "BSD-3-Clause")}
+           for name in L.TEMPLATES}
 
 
 def _words(text):
@@ -28,17 +28,26 @@ def _pairs(text):
 
 
 def _expected(text):
+    """The best similarity of each licence, from every line and run that no better one overlaps."""
     lines, words = (text or "").splitlines(), _words(text or "")
-    found = {}
+    parts, at = [(0, words)], 0
+    for line in lines:
+        parts.append((at, _words(line)))
+        at += len(parts[-1][1])
+    matches = []
     for name, templates in L.TEMPLATES.items():
         for template in templates:
-            n = len(_words(template))
-            runs = [words[i:i + n] for i in range(len(words) - n + 1)]
-            for part in [*lines, text or "", *runs]:
-                a, b = _pairs(part), _pairs(template)
+            n, b = len(_words(template)), _pairs(template)
+            for first, part in parts + [(i, words[i:i + n]) for i in range(len(words) - n + 1)]:
+                a = _pairs(part)
                 value = 2 * len(a & b) / max(1, len(a) + len(b))
-                if value >= L.LEAST:
-                    found[name] = max(value, found.get(name, 0))
+                if value >= L.LEAST and {" ".join(p) for p in a ^ b}.isdisjoint(L.MARKS):
+                    matches.append((value, len(a & b), name, first, first + len(part)))
+    found = {}
+    for value, shared, name, first, end in matches:
+        if not any((v, s, o) > (value, shared, name) and o != name and f < end and first < e
+                   for v, s, o, f, e in matches):
+            found[name] = max(value, found.get(name, 0))
     return found
 
 
@@ -65,3 +74,28 @@ def test_notices_within_longer_texts(spark):
     rows = {r.id: r for r in L.find_licenses(docs).collect()}
     assert {k: (r.licenses, r.similarity) for k, r in rows.items()} == {k: ([k], 1.0) for k in texts}
     assert rows["MIT"].line == -1 and rows["CC-BY-4.0"].line == 0
+
+
+def test_similar_licences_are_told_apart(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify\nit under the terms of the GNU "
+           "{}General Public License as published by\nthe Free Software Foundation; either version {} of "
+           "the License, or\n(at your option) any later version.")
+    bsd = L.TEMPLATES["BSD-2-Clause"][1]
+    texts = {
+        "GPL-2.0": [gnu.format("program", "", "2"), "Licensed under the GNU General Public License, version 2"],
+        "GPL-3.0": [gnu.format("program", "", "3"), gnu.format("file", "", 3)],
+        "LGPL-2.1": [gnu.format("library", "Lesser ", "2.1"), gnu.format("program", "Lesser ", "2.1")],
+        "LGPL-3.0": [gnu.format("library", "Lesser ", "3")],
+        "AGPL-3.0": [gnu.format("program", "Affero ", "3")],
+        "BSD-2-Clause": [bsd, "Copyright (c) 2020 A. Writer\n\n" + bsd, textwrap.fill(bsd, 70)],
+        "BSD-3-Clause": [L.TEMPLATES["BSD-3-Clause"][1], "BSD 3-Clause License\n\nCopyright\n"
+                         + textwrap.fill(L.TEMPLATES["BSD-3-Clause"][1], 60)],
+        "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"], "CC-BY-4.0": ["Licensed under CC BY 4.0"],
+        None: ["Licensed under CC BY-ND 4.0.", "Licensed under the BSD 4-Clause License.",
+               gnu.format("program", "", "1")],
+    }
+    rows = [(name or "none", t) for name, some in texts.items() for t in some]
+    docs = spark.createDataFrame([(f"{n} {i}", t) for i, (n, t) in enumerate(rows)],
+                                 "doc_id string, text string")
+    found = {r.id: r.licenses for r in L.find_licenses(docs).collect()}
+    assert found == {i: [] if i.startswith("none") else [i.split()[0]] for i in found}

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from paddock.llm import vector_dedup as D
 
@@ -42,8 +43,7 @@ def test_links(spark, monkeypatch):
     assert D.near_duplicates(table.limit(0)).count() == 0
 
 
-def test_no_pair_is_missed_in_a_large_label(spark, monkeypatch):
-    monkeypatch.setattr(D, "BLOCK", 3000)
+def test_no_pair_is_missed_in_a_large_label(spark):
     rng = np.random.default_rng(7)
     # Vectors with a common direction, as text embeddings have; every second one has a near copy.
     x = rng.normal(size=(8000, 64)) + 1
@@ -54,3 +54,24 @@ def test_no_pair_is_missed_in_a_large_label(spark, monkeypatch):
                                             "label": np.ones(len(x), np.int32)}))
     got = {r.id: r.n_links for r in D.near_duplicates(table).collect()}
     assert expected.sum() > 4000 and got == dict(enumerate(expected.tolist()))
+
+
+@pytest.mark.parametrize("size", [500, 5000, 40000])
+@pytest.mark.parametrize("common", [0, 1])
+def test_pairs_at_the_threshold_are_found(size, common):
+    """A simulation of the passes alone: sparse pairs right at the threshold, no crowds."""
+    rng = np.random.default_rng(size + common)
+    x = rng.normal(size=(size, 64)) + common
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    pairs = min(size // 4, 2000)
+    across = rng.normal(size=(pairs, 64))
+    across -= (across * unit[:pairs]).sum(1, keepdims=True) * unit[:pairs]
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    unit[-pairs:] = 0.931 * unit[:pairs] + np.sqrt(1 - 0.931 ** 2) * across
+    mean = unit.mean(0)
+    found = np.zeros(pairs, bool)
+    for number in range(D.passes_needed(size, float(np.linalg.norm(mean)), 0.93)):
+        place = np.empty(size, int)
+        place[np.argsort(D._keys(number, unit - mean), kind="stable")] = np.arange(size)
+        found |= np.abs(place[:pairs] - place[-pairs:]) <= D.WINDOW
+    assert found.mean() > 0.98

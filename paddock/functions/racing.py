@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # Lap and session times are minutes, a colon, two-digit seconds, a dot and
 # three-digit milliseconds, e.g. 1:23.456.
-LAP_TIME_PATTERN = r"^(\d+):([0-5]\d)\.(\d{3})$"
+LAP_TIME_PATTERN = r"^(\d+):([0-5]\d)\.(\d{3})\z"
 RACE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 RACE_TIME_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 
@@ -33,12 +33,10 @@ def position_points(position: Column, base: int = 11) -> Column:
 
 
 def lap_time_ms(text: Column) -> Column:
-    """Milliseconds of an ``M:SS.mmm`` text, NULL when it has another form."""
-    ok = text.rlike(LAP_TIME_PATTERN)
-    minutes = F.regexp_extract(text, LAP_TIME_PATTERN, 1).try_cast("long")
-    seconds = F.regexp_extract(text, LAP_TIME_PATTERN, 2).try_cast("long")
-    millis = F.regexp_extract(text, LAP_TIME_PATTERN, 3).try_cast("long")
-    return F.when(ok, minutes * 60000 + seconds * 1000 + millis)
+    """Milliseconds of an ``M:SS.mmm`` text, NULL when it has another form or too many digits."""
+    minutes, seconds, millis = (F.regexp_extract(text, LAP_TIME_PATTERN, i).try_cast("long")
+                                for i in (1, 2, 3))
+    return F.try_add(F.try_multiply(minutes, F.lit(60_000)), seconds * 1000 + millis)
 
 
 def truncate_to_int(value: Column) -> Column:

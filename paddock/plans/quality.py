@@ -17,16 +17,11 @@ def results_lap_count_check(results: DataFrame, lap_times: DataFrame) -> DataFra
     Only races with at least one recorded lap are checked; a driver with no
     recorded lap in such a race counts 0 laps.
     """
-    # A race has few drivers and each of them few laps, so both fit in a row.
-    driven = (lap_times.groupBy("race_id", "driver_id")
-              .agg(F.size(F.collect_set("lap")).cast("long").alias("lap_rows")))
-    entry = F.when(F.col("driver_id").isNotNull(), F.struct("driver_id", "lap_rows"))
-    timed_races = driven.groupBy("race_id").agg(
-        F.map_from_entries(F.collect_list(entry)).alias("by_driver"))
-    checked = (results.where(F.col("driver_id").isNotNull() & F.col("laps").isNotNull())
-               .join(timed_races, "race_id")
-               .withColumn("lap_rows", F.coalesce(F.try_element_at("by_driver", "driver_id"),
-                                                  F.lit(0).cast("long"))))
+    driven = lap_times.groupBy("race_id", "driver_id").agg(F.count_distinct("lap").alias("lap_rows"))
+    known = results.where(F.col("driver_id").isNotNull() & F.col("laps").isNotNull())
+    checked = (known.join(driven.select("race_id").distinct(), "race_id", "left_semi")
+               .join(driven, ["race_id", "driver_id"], "left")
+               .withColumn("lap_rows", F.coalesce("lap_rows", F.lit(0))))
     return (checked.where(F.col("laps") != F.col("lap_rows"))
             .select("result_id", "race_id", "driver_id", "laps", "lap_rows"))
 
@@ -53,7 +48,7 @@ def lap_times_quarantine(lap_times: DataFrame) -> DataFrame:
     parsed = lap_time_ms(F.col("time"))
     reason = (F.when(F.col("milliseconds").isNull(), "missing")
               .when(~F.coalesce(F.col("time").rlike(LAP_TIME_PATTERN), F.lit(False)), "format")
-              .when(parsed != F.col("milliseconds"), "mismatch"))
+              .when(~F.coalesce(parsed == F.col("milliseconds"), F.lit(False)), "mismatch"))
     return (lap_times.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("race_id", "driver_id", "lap", "time", "milliseconds", "reason"))
 

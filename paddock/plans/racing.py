@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.functions.racing import lap_time_ms
 from paddock.operators.ordered import with_running_sum
 
 #: Rounds of a season that are summed in one go.
@@ -130,11 +131,9 @@ def race_gap_to_leader(lap_times: DataFrame) -> DataFrame:
     return timed.withColumn("gap_ms", F.col("elapsed_ms") - fastest)
 
 
-def _session_ms(text: str) -> Column:
+def _session_ms(session: str) -> Column:
     """Milliseconds of a time like 1:23.456; NULL for anything else and for zero."""
-    parts = [F.regexp_extract(text, r"^(\d+):([0-5]\d)\.(\d{3})$", i) for i in (1, 2, 3)]
-    minutes, seconds, millis = (F.when(p != "", p).cast("long") for p in parts)
-    total = minutes * 60_000 + seconds * 1000 + millis
+    total = lap_time_ms(F.col(session))
     return F.when(total > 0, total)
 
 

@@ -1,4 +1,5 @@
-from paddock.plans.quality import results_lap_count_check
+from paddock.plans.quality import lap_times_quarantine, results_lap_count_check
+from paddock.plans.racing import qualifying_pace_by_season
 
 
 def test_lap_counts_of_timed_races_only(spark):
@@ -15,3 +16,16 @@ def test_lap_counts_of_timed_races_only(spark):
         (2, 1, 11, 3, 1), (3, 1, 12, 5, 0), (6, 3, 10, 4, 0)]
     assert found.dtypes[-1] == ("lap_rows", "bigint")
     assert results_lap_count_check(results, laps.limit(0)).isEmpty()
+
+
+def test_odd_time_texts(spark):
+    laps = spark.createDataFrame(
+        [(1, "1:23.456", 83456), (2, "1:23.456\n", 83456), (3, "9" * 20 + ":00.000", 1),
+         (4, "9" * 18 + ":00.000", 1), (5, "1:23.456", 1), (6, None, 5), (7, "1:23.456", None)],
+        "lap int, time string, milliseconds int").selectExpr("1L as race_id", "1L as driver_id", "*")
+    assert {r.lap: r.reason for r in lap_times_quarantine(laps).collect()} == {
+        2: "format", 3: "mismatch", 4: "mismatch", 5: "mismatch", 6: "format", 7: "missing"}
+    sessions = laps.selectExpr("1L as race_id", "cast(lap as long) as driver_id", "time as q1",
+                               "cast(null as string) as q2", "'' as q3")
+    races = spark.createDataFrame([(1, 2020)], "race_id long, race_year int")
+    assert {r.driver_id for r in qualifying_pace_by_season(sessions, races).collect()} == {1, 5, 7}

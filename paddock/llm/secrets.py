@@ -25,7 +25,7 @@ null id can't be looked up in the index, so they are candidates of every rule.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -52,6 +52,8 @@ RULES = (
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{16,}\.eyJ[A-Za-z0-9_-]{16,}\.[A-Za-z0-9_-]{16,}"),
 )
 REDACTED = "[SECRET]"
+#: Spans of a text that are worked on together.
+BLOCK = 128
 #: Bits of a long that hold postings.
 WORD = 63
 
@@ -140,25 +142,44 @@ def candidates(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return held.select("id", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _blocks(values: Column, work: Callable[[Column, Column], Column]) -> Column:
+    """``work`` on each run of BLOCK values and what lies before it; steps that look back over
+    their own run only take a time in proportion to the values."""
+    numbers = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int"))
+    return F.transform(numbers, lambda b: work(F.slice(values, b * BLOCK + 1, F.lit(BLOCK)),
+                                               F.slice(values, F.lit(1), b * BLOCK)))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, not again at every step of a function over it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _total(lengths: Column) -> Column:
+    return F.aggregate(lengths, F.lit(0), lambda total, n: total + n)
+
+
 def _spans(rule: Rule, rank: int) -> Column:
     """The rule's spans from its columns of matches and of the texts around them."""
     kind = "array<struct<start:int,rank:int,kind:string,end:int>>"
     matches, values = F.col(f"match_{rule.kind}"), F.col(f"value_{rule.kind}")
     pieces = F.slice(F.split("text", F.lit(rule.pattern), -1), 1, F.size(matches))
+    # A match ends where the lengths of all pieces and matches up to it add up to.
+    lengths = F.zip_with(pieces, matches, lambda p, m: F.char_length(p) + F.char_length(m))
 
-    def add(seen: Column, m: Column) -> Column:
-        start = seen["at"] + F.char_length(m["piece"])
-        end = start + F.char_length(m["match"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"),
-                        F.lit(rule.kind).alias("kind"), end.alias("end"))
-        found = F.when(F.char_length(m["value"]) >= rule.least, F.array(span))
-        return F.struct(end.alias("at"), F.concat(seen["found"], F.coalesce(
-            found, F.array().cast(kind))).alias("found"))
+    def added_up(lengths: Column, totals: Column) -> Column:
+        before = F.transform(totals, lambda _, b: _total(F.slice(totals, F.lit(1), b)))
+        return F.flatten(F.zip_with(_blocks(lengths, lambda own, _: own), before, lambda own, start: (
+            F.transform(own, lambda _, i: start + _total(F.slice(own, F.lit(1), i + 1))))))
 
-    zipped = F.arrays_zip(pieces.alias("piece"), matches.alias("match"), values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found"))
-    return F.when(F.size(matches) > 0, F.aggregate(zipped, start, add, lambda s: s["found"])
-                  ).otherwise(F.array().cast(kind))
+    ends = _let(lengths, lambda lengths: _let(_blocks(lengths, lambda own, _: _total(own)),
+                                              lambda totals: added_up(lengths, totals)))
+    spans = F.zip_with(F.arrays_zip(matches.alias("match"), values.alias("value")), ends, lambda m, end: (
+        F.when(F.char_length(m["value"]) >= rule.least, F.struct(
+            (end - F.char_length(m["match"])).alias("start"), F.lit(rank).alias("rank"),
+            F.lit(rule.kind).alias("kind"), end.alias("end")))))
+    return F.when(F.size(matches) > 0, F.array_compact(spans).cast(kind)).otherwise(
+        F.array().cast(kind))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -196,14 +217,27 @@ def described(spans: Column) -> Column:
 
 def redacted(text: Column, spans: Column, mark: str = REDACTED) -> Column:
     """The text with every stretch of overlapping spans replaced by ``mark``."""
-    def cut(done: Column, s: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        return F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.when(s["start"] >= done["at"], F.concat(done["out"], between, F.lit(mark)))
-            .otherwise(done["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, start, cut,
-        lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.char_length(text)))))
+    def last_end(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0), lambda at, s: F.greatest(at, s["end"]))
+
+    def cut(own: Column, start: Column, part: Column) -> Column:
+        """``part``, the text from ``start`` to the end of its own spans, without them."""
+        def step(done: Column, s: Column) -> Column:
+            first, end = s["start"] - start, s["end"] - start
+            between = F.substring(part, done["at"] + 1, first - done["at"])
+            return F.struct(F.greatest(done["at"], end).alias("at"),
+                            F.when(first >= done["at"], F.concat(done["out"], between, F.lit(mark)))
+                            .otherwise(done["out"]).alias("out"))
+
+        return F.aggregate(own, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+                           lambda done: done["out"])
+
+    def clean(own: Column, before: Column) -> Column:
+        return _let(last_end(before), lambda start: _let(
+            F.substring(text, start + 1, last_end(own) - start), lambda part: cut(own, start, part)))
+
+    def whole(spans: Column) -> Column:
+        rest = F.substring(text, last_end(spans) + 1, F.char_length(text))
+        return F.concat(F.array_join(_blocks(spans, clean), ""), rest)
+
+    return F.when(F.size(spans) == 0, text).otherwise(_let(spans, whole))

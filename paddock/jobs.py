@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -454,16 +455,15 @@ def register_raw_tables(spark: SparkSession, raw_dir: str, file_date: str = "202
 
 # -- table history ---------------------------------------------------------------
 def _merged_drivers(spark: SparkSession, raw_dir: str, file_date: str = "2021-03-28"):
-    from paddock.operators.history import TrackedTable
     from paddock.plans.driver_history import run_merge_days
-    table = TrackedTable(spark, files.unique_child(f"{files.shared_root(spark)}/paddock",
-                                                   "driver-merge"), ["driverId"])
-    return run_merge_days(table, LineTables(spark, raw_dir).read("drivers", file_date))
+    return run_merge_days(
+        spark, files.unique_child(f"{files.shared_root(spark)}/paddock", "driver-merge"),
+        LineTables(spark, raw_dir).read("drivers", file_date))
 
 
 def driver_merge_days(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Three daily driver extracts merged by id, with created and updated dates."""
-    return _merged_drivers(spark, raw_dir).current()
+    return _merged_drivers(spark, raw_dir).as_of(3)
 
 
 def change_history(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -472,43 +472,44 @@ def change_history(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def drivers_as_of_version(spark: SparkSession, raw_dir: str, version: int = 2) -> DataFrame:
-    return _merged_drivers(spark, raw_dir).as_of_version(version)
+    """The merged drivers table right after a version was written."""
+    return _merged_drivers(spark, raw_dir).as_of(version)
 
 
 def drivers_as_of_timestamp(spark: SparkSession, raw_dir: str, ts=None) -> DataFrame:
-    """The merged drivers table as of a time (by default the commit time of version 2)."""
+    """The merged drivers table as of a time (by default, when version 2 was written)."""
     table = _merged_drivers(spark, raw_dir)
     if ts is None:
         ts = table.history().where(F.col("version") == 2).first()["changed_at"]
-    return table.as_of_timestamp(ts)
+    return table.as_of_time(ts)
 
 
 def restore_deleted_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Deletes the lowest driverId (a version), then restores version 3's missing rows."""
     table = _merged_drivers(spark, raw_dir)
-    before = table.current_version()
-    lowest = table.current().agg(F.min("driverId")).first()[0]
-    table.delete(F.col("driverId") == F.lit(lowest))
-    table.restore_missing(before)
-    return table.current()
+    lowest = table.as_of(3).agg(F.min("driverId")).first()[0]
+    table.delete(4, F.col("driverId") == F.lit(lowest))
+    table.restore_missing(5, earlier=3)
+    return table.as_of(5)
 
 
 def expire_history(spark: SparkSession, raw_dir: str, retention_hours: float = 0) -> DataFrame:
     """Expires history older than the retention; the current rows stay readable."""
     table = _merged_drivers(spark, raw_dir)
-    table.expire(retention_hours=retention_hours)
-    return table.current()
+    table.expire(datetime.now() - timedelta(hours=retention_hours))
+    return table.as_of(3)
 
 
 def start_history(spark: SparkSession, raw_dir: str, file_date: str = "2021-04-04") -> DataFrame:
-    """Turns the processed drivers table into a tracked table; its version-0 rows."""
-    from paddock.operators.history import CHANGE, VERSION, TrackedTable
+    """Begins to keep changes of the processed drivers table; its rows as version 0."""
+    from paddock.operators.history import CHANGE, VERSION, KeyedChanges
     from paddock.plans.ingest import Batch, processed_rows
     plain = processed_rows(LineTables(spark, raw_dir).read("drivers", file_date), "drivers",
                            Batch(file_date)).drop("ingestion_date")
-    table = TrackedTable(spark, files.unique_child(f"{files.shared_root(spark)}/paddock",
-                                                   "drivers-history"), ["driver_id"]).start(plain)
-    return (table.changes().where(F.col(VERSION) == 0)
+    table = KeyedChanges(spark, files.unique_child(f"{files.shared_root(spark)}/paddock",
+                                                   "drivers-history"), plain.schema, ["driver_id"])
+    table.start(plain)
+    return (table.changes().where((F.col(VERSION) == 0) & F.col(CHANGE).isNotNull())
             .select(*plain.columns, F.col(VERSION).alias("version"),
                     F.col(CHANGE).alias("change")))
 

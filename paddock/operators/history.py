@@ -1,246 +1,158 @@
-"""Row history for keyed tables, kept as an ordinary append-only change table.
-
-A tracked table is a folder with two Parquet tables:
-
-* ``changes`` - one row per changed key and version: the row's values after
-  the change, ``_change`` (insert, update or delete) and ``_version`` (the
-  partition column).  Writes only ever append a new version partition.
-* ``log`` - one row per version: ``version``, ``operation``, ``changed_at``
-  (commit time, increasing with the version) and the counts of inserted,
-  updated and deleted keys.
-
-The table as of version *v* is, per key, the latest change at or before *v*,
-unless that change is a delete.  A tracked table needs a unique, non-NULL key;
-a write that changes no rows still records a version.  Expiring history
-folds every change up to a cut-off version into one baseline, after which
-earlier versions can no longer be read.
+"""What happened to each key of a table, kept as one plain table of changes.
+
+A version holds the changed keys with their new values, and for each whether it was inserted,
+updated or deleted.  The table as of a version is each key's latest change up to there, unless
+that is a delete.  Each version is one partition that is written whole: repeating an interrupted
+change replaces what it left behind.
 """
 
 from __future__ import annotations
 
-import json
+import time
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.operators import merge as M
-from paddock.sinks import files, tables
-
-VERSION = "_version"
-CHANGE = "_change"
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()), T.StructField("operation", T.StringType()),
-    T.StructField("rows_inserted", T.LongType()), T.StructField("rows_updated", T.LongType()),
-    T.StructField("rows_deleted", T.LongType()), T.StructField("changed_at", T.TimestampType()),
-])
+VERSION, OPERATION, CHANGED_AT, CHANGE = "__version", "__operation", "__changed_at", "__change"
+EXPIRED = "EXPIRED"
 
 
 class HistoryError(ValueError):
     """A version or time outside the retained history was requested."""
 
 
-class TrackedTable:
-    """A keyed table whose every version stays readable until expired."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
+class KeyedChanges:
+    """A table at ``path`` with columns ``schema`` and unique ``keys`` without nulls.
 
-    # -- locations ----------------------------------------------------------
-    @property
-    def changes_path(self) -> str:
-        return f"{self.path}/changes"
+    One writer at a time; versions count up from 0.
+    """
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.path}/log"
-
-    @property
-    def staging(self) -> str:
-        return f"{self.path}/_staging"
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]):
+        self.spark, self.path, self.schema, self.keys = spark, path.rstrip("/"), schema, list(keys)
 
     # -- reading ------------------------------------------------------------
-    def history(self) -> DataFrame:
-        """One row per retained version: time, operation and row counts."""
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).orderBy("version")
-
-    def _versions(self) -> list[tuple[int, datetime]]:
-        # The log has one row per version: metadata, small by construction.
-        rows = self.history().select("version", "changed_at").collect()
-        # Spark returns local times without a zone.
-        return sorted((r[0], r[1].astimezone(timezone.utc)) for r in rows)
-
-    def current_version(self) -> int:
-        versions = self._versions()
-        if not versions:
-            raise HistoryError(f"{self.path} is not a tracked table")
-        return versions[-1][0]
-
-    @property
-    def schema_path(self) -> str:
-        return f"{self.path}/_schema.json"
-
-    @property
-    def expired_path(self) -> str:
-        return f"{self.path}/_expired"
-
     def changes(self) -> DataFrame:
-        """Every retained change, with ``_change`` and ``_version``."""
-        text = files.read_text(self.spark, self.schema_path)
-        if text is None:
-            raise HistoryError(f"{self.path} is not a tracked table")
-        schema = T.StructType.fromJson(json.loads(text))
-        if not files.list_dirs(self.spark, self.changes_path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.changes_path)
-
-    def _save_schema(self, row_schema: T.StructType) -> None:
-        full = T.StructType(row_schema.fields + [T.StructField(CHANGE, T.StringType()),
-                                                 T.StructField(VERSION, T.LongType())])
-        files.write_text(self.spark, self.schema_path, full.json())
-
-    def _columns(self) -> list[str]:
-        return [c for c in self.changes().columns if c not in (VERSION, CHANGE)]
-
-    def as_of_version(self, version: int) -> DataFrame:
-        """The rows exactly as they stood right after ``version`` was written."""
-        known = [v for v, _ in self._versions()]
-        if version not in known:
-            raise HistoryError(f"version {version} of {self.path} is not retained "
-                               f"(retained: {known[:1]}..{known[-1:]})")
-        return self._state(version)
-
-    def as_of_timestamp(self, ts: datetime) -> DataFrame:
-        """The rows of the latest version committed at or before ``ts``."""
-        expired = files.read_text(self.spark, self.expired_path)
-        if expired and _with_zone(ts) < datetime.fromisoformat(expired):
-            raise HistoryError(f"{ts} is before the history of {self.path} was expired")
-        versions = self._versions()
-        eligible = [v for v, t in versions if t <= _with_zone(ts)]
-        if not eligible:
-            raise HistoryError(f"{ts} is before the oldest retained version of {self.path}")
-        return self._state(eligible[-1])
+        """Every retained change; each version also has one row without values or a change."""
+        extra = [T.StructField(CHANGE, T.StringType()), T.StructField(OPERATION, T.StringType()),
+                 T.StructField(CHANGED_AT, T.TimestampType()), T.StructField(VERSION, T.LongType())]
+        return self.spark.read.schema(T.StructType(self.schema.fields + extra)).parquet(self.path)
 
-    def current(self) -> DataFrame:
-        return self._state(self.current_version())
+    def history(self) -> DataFrame:
+        """One row per retained version: what it did to how many keys, and when."""
+        counts = [F.count_if(F.col(CHANGE) == change).alias(f"rows_{change}{end}")
+                  for change, end in (("insert", "ed"), ("update", "d"), ("delete", "d"))]
+        return (self.changes().where(F.col(OPERATION) != EXPIRED)
+                .groupBy(F.col(VERSION).alias("version"), F.col(OPERATION).alias("operation"),
+                         F.col(CHANGED_AT).alias("changed_at"))
+                .agg(*counts)
+                .select("version", "operation", "rows_inserted", "rows_updated", "rows_deleted",
+                        "changed_at"))
+
+    def _written_at(self, version: int) -> int:
+        """When a retained version was written, in microseconds."""
+        at = (self.changes().where((F.col(VERSION) == version) & (F.col(OPERATION) != EXPIRED))
+              .agg(F.max(F.unix_micros(CHANGED_AT))).first()[0])
+        if at is None:
+            raise HistoryError(f"{self.path} has no version {version}")
+        return at
 
     def _state(self, version: int) -> DataFrame:
-        cols = self._columns()
-        w = Window.partitionBy(*self.keys).orderBy(F.desc(VERSION))
-        latest = (self.changes().where(F.col(VERSION) <= version)
-                  .withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1))
-        return latest.where(F.col(CHANGE) != "delete").select(*cols)
+        latest = (self.changes().where((F.col(VERSION) <= version) & F.col(CHANGE).isNotNull())
+                  .groupBy(*[F.col(k).alias(f"__key_{k}") for k in self.keys])
+                  .agg(F.max_by(F.struct(*self.schema.fieldNames(), CHANGE), VERSION).alias("row")))
+        return latest.where(F.col(f"row.{CHANGE}") != "delete").select(
+            *[F.col("row")[name].alias(name) for name in self.schema.fieldNames()])
+
+    def as_of(self, version: int) -> DataFrame:
+        """The rows right after ``version`` was written."""
+        self._written_at(version)
+        return self._state(version)
+
+    def as_of_time(self, moment: datetime) -> DataFrame:
+        """The rows of the latest version written at or before ``moment``."""
+        expired = F.col(OPERATION) == EXPIRED
+        told = F.col(CHANGED_AT) <= F.lit(moment)
+        version, forgotten = self.changes().agg(
+            F.max(F.when(told & ~expired, F.col(VERSION))), F.bool_or(expired & ~told)).first()
+        if version is None or forgotten:
+            raise HistoryError(f"{moment} is before the retained history of {self.path}")
+        return self._state(version)
 
     # -- writing ------------------------------------------------------------
-    def _commit(self, version: int, operation: str, rows: DataFrame | None) -> None:
-        """Appends a version's changes (if any), then its log row."""
-        counts = {"insert": 0, "update": 0, "delete": 0}
-        if rows is not None:
-            staged, stage_path = tables.stage(self.spark, rows, self.staging)
-            for r in staged.groupBy(CHANGE).count().collect():
-                counts[r[0]] = r[1]
-            (staged.withColumn(VERSION, F.lit(version).cast("long"))
-             .write.mode("append").partitionBy(VERSION).parquet(self.changes_path))
-            files.remove_own(self.spark, stage_path)
-        previous = self._versions() if files.exists(self.spark, self.log_path) else []
-        at = _now()
-        if previous and at <= previous[-1][1]:
-            at = previous[-1][1] + timedelta(microseconds=1)
-        log = self.spark.createDataFrame(
-            [(version, operation, counts["insert"], counts["update"], counts["delete"], at)],
-            LOG_SCHEMA)
-        log.coalesce(1).write.mode("append").parquet(self.log_path)
-
-    def create(self, schema: T.StructType) -> TrackedTable:
-        """Version 0: an empty table with ``schema``."""
-        if files.exists(self.spark, self.schema_path):
-            raise HistoryError(f"{self.path} already exists")
-        self._save_schema(schema)
-        self._commit(0, "CREATE", None)
-        return self
-
-    def start(self, df: DataFrame) -> TrackedTable:
-        """Turns existing rows into a tracked table: every row is a version-0 insert."""
-        _check_key(df, self.keys)
-        self._save_schema(df.schema)
-        self._commit(0, "CONVERT", df.withColumn(CHANGE, F.lit("insert")))
-        return self
-
-    def merge(self, source: DataFrame, update: Mapping[str, Column],
-              insert: Mapping[str, Column]) -> int:
-        """Keyed merge as a new version (see :func:`paddock.operators.merge.merge_columns`)."""
-        M.check_unique_keys(source, self.keys)
-        version = self.current_version() + 1
-        cur = self.current()
-        touched = cur.join(source.select(*self.keys), self.keys, "left_semi")
-        merged = M.merge_columns(touched, source, self.keys, update, insert)
-        existed = touched.select(*self.keys).withColumn("__existed", F.lit(True))
-        rows = (merged.join(existed, self.keys, "left")
-                .withColumn(CHANGE, F.when(F.col("__existed"), "update").otherwise("insert"))
-                .select(*cur.columns, CHANGE))
-        self._commit(version, "MERGE", rows)
-        return version
-
-    def delete(self, predicate: Column) -> int:
-        """Deletes the rows where ``predicate`` is true, as a new version."""
-        version = self.current_version() + 1
-        gone = self.current().where(F.coalesce(predicate, F.lit(False)))
-        self._commit(version, "DELETE", gone.withColumn(CHANGE, F.lit("delete")))
-        return version
-
-    def restore_missing(self, version: int) -> int:
-        """Inserts rows of ``version`` whose key is missing now; present rows stay."""
-        old = self.as_of_version(version)
-        missing = old.join(self.current().select(*self.keys), self.keys, "left_anti")
-        new_version = self.current_version() + 1
-        self._commit(new_version, "RESTORE", missing.withColumn(CHANGE, F.lit("insert")))
-        return new_version
-
-    def expire(self, now: datetime | None = None, retention_hours: float = 168) -> int:
-        """Forgets every state older than the retention period; current rows stay.
-
-        The latest version committed at or before ``now - retention`` becomes the
-        baseline: its state is stored as that version's inserts and every earlier
-        version is dropped.  Returns the baseline version.
+    def _write(self, version: int, operation: str, rows: DataFrame | None = None) -> None:
+        # Times rise with the version even if a clock is set back.
+        at = time.time_ns() // 1000
+        if version:
+            at = max(at, self._written_at(version - 1) + 1)
+        names = [*self.schema.fieldNames(), CHANGE]
+        mark = self.spark.range(1).select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema],
+            F.lit(None).cast("string").alias(CHANGE))
+        (mark if rows is None else mark.unionByName(rows.select(*names))).select(
+            *names, F.lit(operation).alias(OPERATION),
+            F.timestamp_micros(F.lit(at)).alias(CHANGED_AT)
+        ).write.mode("overwrite").parquet(f"{self.path}/{VERSION}={version}")
+
+    def create(self) -> None:
+        """Version 0: no rows."""
+        self._write(0, "CREATE")
+
+    def start(self, rows: DataFrame) -> None:
+        """Version 0: the rows of a plain table."""
+        _check_key(rows, self.keys)
+        self._write(0, "CONVERT", rows.withColumn(CHANGE, F.lit("insert")))
+
+    def merge(self, version: int, source: DataFrame, update: Mapping[str, Column],
+              insert: Mapping[str, Column]) -> None:
+        """A keyed merge as ``version`` (see :func:`paddock.operators.merge.merge_columns`)."""
+        _check_key(source, self.keys)
+        touched = self._state(version - 1).join(source.select(*self.keys), self.keys, "left_semi")
+        rows = M.merge_columns(touched.withColumn(CHANGE, F.lit("")), source, self.keys,
+                               {**update, CHANGE: F.lit("update")},
+                               {**insert, CHANGE: F.lit("insert")})
+        self._write(version, "MERGE", rows)
+
+    def delete(self, version: int, predicate: Column) -> None:
+        """Deletes the rows where ``predicate`` holds, as ``version``."""
+        self._write(version, "DELETE", self._state(version - 1).where(predicate)
+                    .withColumn(CHANGE, F.lit("delete")))
+
+    def restore_missing(self, version: int, earlier: int) -> None:
+        """Inserts rows of an ``earlier`` version whose key is missing, as ``version``."""
+        missing = self.as_of(earlier).join(self._state(version - 1).select(*self.keys), self.keys,
+                                           "left_anti")
+        self._write(version, "RESTORE", missing.withColumn(CHANGE, F.lit("insert")))
+
+    def expire(self, cutoff: datetime) -> None:
+        """Forgets every state that had been replaced by ``cutoff``; later ones stay readable.
+
+        The state of the latest version written by then is stored with that version before older
+        versions give up their rows, so a run that stops in between can be repeated.
         """
-        cutoff = _with_zone(now or _now()) - timedelta(hours=retention_hours)
-        versions = self._versions()
-        older = [(v, t) for v, t in versions if t <= cutoff]
-        if not older:
-            return versions[0][0]
-        base, _ = older[-1]
-        baseline = self._state(base).withColumn(CHANGE, F.lit("insert")) \
-            .withColumn(VERSION, F.lit(base).cast("long"))
-        later = self.changes().where(F.col(VERSION) > base)
-        staged, stage_path = tables.stage(self.spark, baseline.unionByName(later), self.staging,
-                                          VERSION)
-        tables.overwrite(staged, self.changes_path, VERSION)
-        log = self.history().where(F.col("version") >= base)
-        staged_log, log_stage = tables.stage(self.spark, log, self.staging)
-        tables.overwrite(staged_log.coalesce(1), self.log_path)
-        files.remove_own(self.spark, stage_path)
-        files.remove_own(self.spark, log_stage)
-        files.write_text(self.spark, self.expired_path, cutoff.isoformat())
-        return base
-
-
-def _check_key(df: DataFrame, keys: Sequence[str]) -> None:
-    nulls = df.where(F.greatest(*[F.col(k).isNull().cast("int") for k in keys], F.lit(0)) > 0) \
-        .limit(1).count()
-    if nulls:
+        written = (self.history().where(F.col("changed_at") <= F.lit(cutoff))
+                   .select("version", "operation", "changed_at").orderBy("version").collect())
+        if len(written) < 2:
+            return
+        *older, base = written
+        (self._state(base["version"]).select(
+            "*", F.lit("keep").alias(CHANGE), F.lit(base["operation"]).alias(OPERATION),
+            F.lit(base["changed_at"]).alias(CHANGED_AT))
+         .write.mode("append").parquet(f"{self.path}/{VERSION}={base['version']}"))
+        emptied = self.spark.createDataFrame([(r["version"],) for r in older], f"{VERSION} long")
+        (emptied.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema],
+                        F.lit(None).cast("string").alias(CHANGE), F.lit(EXPIRED).alias(OPERATION),
+                        F.lit(cutoff).alias(CHANGED_AT), VERSION)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(VERSION).parquet(self.path))
+
+
+def _check_key(rows: DataFrame, keys: Sequence[str]) -> None:
+    missing = F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
+    if rows.where(missing).limit(1).count():
         raise M.DuplicateKeyError(f"key {list(keys)} has NULL values")
-    M.check_unique_keys(df, keys)
-
-
-def _now() -> datetime:
-    return datetime.now(timezone.utc)
-
-
-def _with_zone(ts: datetime) -> datetime:
-    """A time without a zone is UTC."""
-    return ts.replace(tzinfo=timezone.utc) if ts.tzinfo is None else ts
+    M.check_unique_keys(rows, keys)

@@ -1,4 +1,4 @@
-"""Daily driver extracts merged into a tracked table, and its history.
+"""Daily driver extracts merged into a table that keeps its changes.
 
 Three daily extracts of the drivers feed are merged by ``driverId`` into a
 table that records when each row was created and last updated.  Every merge
@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.operators.history import TrackedTable
+from paddock.operators.history import KeyedChanges
 
 MERGE_DAYS_SCHEMA = T.StructType([
     T.StructField("driverId", T.LongType()), T.StructField("dob", T.DateType()),
@@ -44,7 +44,7 @@ def daily_extract(drivers_lines: DataFrame, ranges, upper: bool) -> DataFrame:
     return df
 
 
-def merge_day(table: TrackedTable, extract: DataFrame, load_date: date) -> int:
+def merge_day(table: KeyedChanges, version: int, extract: DataFrame, load_date: date) -> None:
     """Merges one extract: matches refresh values and updatedDate, others are inserted."""
     src = extract.withColumn("load_date", F.lit(load_date).cast("date"))
     s = {c: F.col(f"src.{c}") for c in src.columns}
@@ -52,15 +52,16 @@ def merge_day(table: TrackedTable, extract: DataFrame, load_date: date) -> int:
               "updatedDate": s["load_date"]}
     insert = {"driverId": s["driverId"], "dob": s["dob"], "forename": s["forename"],
               "surname": s["surname"], "createdDate": s["load_date"]}
-    return table.merge(src, update, insert)
+    table.merge(version, src, update, insert)
 
 
-def run_merge_days(table: TrackedTable, drivers_lines: DataFrame,
-                   load_dates: tuple[date, date, date] | None = None) -> TrackedTable:
+def run_merge_days(spark: SparkSession, path: str, drivers_lines: DataFrame,
+                   load_dates: tuple[date, date, date] | None = None) -> KeyedChanges:
     """Creates the empty table (version 0) and merges the three extracts (1-3)."""
-    table.create(MERGE_DAYS_SCHEMA)
+    table = KeyedChanges(spark, path, MERGE_DAYS_SCHEMA, ["driverId"])
+    table.create()
     today = date.today()
     for i, (ranges, upper) in enumerate(MERGE_DAYS):
-        merge_day(table, daily_extract(drivers_lines, ranges, upper),
+        merge_day(table, i + 1, daily_extract(drivers_lines, ranges, upper),
                   load_dates[i] if load_dates else today)
     return table

@@ -352,6 +352,24 @@ def championship_progression(spark: SparkSession, raw_dir: str) -> DataFrame:
     return f(processed(spark, raw_dir, "results"), _current_races(spark, raw_dir))
 
 
+def title_decided(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The race after which each season's drivers' title could no longer be lost."""
+    from paddock.plans.racing import title_decided as f
+    return f(processed(spark, raw_dir, "results"), _current_races(spark, raw_dir))
+
+
+def race_overtakes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Passes by and of each driver in each race, on track and by pit stops."""
+    from paddock.plans.racing import race_overtakes as f
+    return f(processed(spark, raw_dir, "lap_times"), processed(spark, raw_dir, "pit_stops"))
+
+
+def delivery_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What each delivery added, changed and removed in every processed table."""
+    from paddock.plans.audit import delivery_changes as f
+    return f(spark, LineTables(spark, raw_dir))
+
+
 def circuit_winners(spark: SparkSession, raw_dir: str) -> DataFrame:
     from paddock.plans.racing import circuit_winners as f
     return f(processed(spark, raw_dir, "results"), _current_races(spark, raw_dir))

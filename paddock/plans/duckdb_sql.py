@@ -193,6 +193,29 @@ p AS (SELECT res.raceId AS race_id, res.driverId AS driver_id, r.year AS race_ye
 SELECT *, sum(race_points) OVER (PARTITION BY driver_id, race_year ORDER BY round NULLS FIRST, race_id
           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points FROM p"""
 
+TITLE_DECIDED_SQL = "WITH " + PROCESSED_RESULTS + """,
+p AS (SELECT r.year AS race_year, res.raceId AS race_id, r.round, res.driverId AS driver_id,
+             coalesce(CAST(sum(res.points) AS DOUBLE), 0) AS points
+      FROM processed_results res JOIN cur_races r ON r.raceId = res.raceId
+      WHERE res.driverId IS NOT NULL AND r.year IS NOT NULL GROUP BY ALL),
+held AS (SELECT *, row_number() OVER (PARTITION BY race_year ORDER BY round NULLS FIRST, race_id) AS n
+         FROM (SELECT race_year, race_id, round, max(points) AS stake FROM p GROUP BY ALL)),
+later AS (SELECT h.race_year, h.n, count(o.n) AS races_left, coalesce(sum(o.stake), 0) AS open_points
+          FROM held h LEFT JOIN held o ON o.race_year = h.race_year AND o.n > h.n GROUP BY ALL),
+drivers_of AS (SELECT DISTINCT race_year, driver_id FROM p),
+totals AS (SELECT h.race_year, h.n, d.driver_id, coalesce(sum(p.points), 0) AS total
+           FROM held h JOIN drivers_of d USING (race_year)
+           LEFT JOIN (p JOIN held e USING (race_year, race_id))
+             ON p.race_year = h.race_year AND p.driver_id = d.driver_id AND e.n <= h.n GROUP BY ALL),
+best AS (SELECT race_year, n, list(total ORDER BY total DESC, driver_id) AS t,
+                first(driver_id ORDER BY total DESC, driver_id) AS driver_id FROM totals GROUP BY ALL),
+decided AS (SELECT race_year, min(n) AS n FROM best JOIN later USING (race_year, n)
+            WHERE t[1] - coalesce(t[2], 0) > open_points GROUP BY ALL)
+SELECT s.race_year, h.race_id, h.round, b.driver_id, b.t[1] - coalesce(b.t[2], 0) AS lead, l.races_left
+FROM (SELECT DISTINCT race_year FROM p) s LEFT JOIN decided USING (race_year)
+LEFT JOIN held h USING (race_year, n) LEFT JOIN best b USING (race_year, n)
+LEFT JOIN later l USING (race_year, n)"""
+
 CIRCUIT_WINNERS_SQL = "WITH " + PROCESSED_RESULTS + """
 SELECT r.circuitId AS circuit_id, res.driverId AS driver_id, count(*) AS wins,
        min(r.year) AS first_year, max(r.year) AS last_year
@@ -321,6 +344,25 @@ SELECT driver_id, driver_ref, number, code, name, dob, nationality,
        min(file_date) AS valid_from, CASE WHEN max(n) < (SELECT max(n) FROM deliveries) THEN max(following) END AS valid_to
 FROM numbered GROUP BY driver_id, driver_ref, number, code, name, dob, nationality, run"""
 
+RACE_OVERTAKES_SQL = f"""
+WITH laps AS ({LAP_TIMES}), all_stops AS ({PIT_STOPS}),
+moves AS (
+  SELECT n.raceId, n.driverId, n.lap, p.position AS before, n.position AS now,
+         EXISTS (SELECT 1 FROM all_stops s WHERE s.raceId = n.raceId AND s.driverId = n.driverId
+                 AND s.lap = n.lap) AS stopped
+  FROM laps n JOIN laps p ON p.raceId = n.raceId AND p.driverId = n.driverId AND p.lap = n.lap - 1),
+passes AS (
+  SELECT a.raceId, a.driverId AS a, b.driverId AS b, b.stopped
+  FROM moves a JOIN moves b ON a.raceId = b.raceId AND a.lap = b.lap
+   AND a.before > b.before AND a.now < b.now),
+sides AS (
+  SELECT DISTINCT raceId, driverId, 0 AS p, 0 AS ps, 0 AS d, 0 AS ds FROM laps
+  UNION ALL SELECT raceId, a, (NOT stopped)::INT, stopped::INT, 0, 0 FROM passes
+  UNION ALL SELECT raceId, b, 0, 0, (NOT stopped)::INT, stopped::INT FROM passes)
+SELECT raceId AS race_id, driverId AS driver_id, sum(p)::BIGINT AS passes,
+       sum(ps)::BIGINT AS passes_by_stop, sum(d)::BIGINT AS passed, sum(ds)::BIGINT AS passed_by_stop
+FROM sides GROUP BY ALL"""
+
 STINT_PACE_SQL = f"""
 WITH laps AS ({LAP_TIMES}), all_stops AS ({PIT_STOPS}),
 stops AS (SELECT DISTINCT raceId, driverId, lap FROM all_stops WHERE lap IS NOT NULL),

@@ -90,6 +90,80 @@ def championship_progression(results: DataFrame, races: DataFrame) -> DataFrame:
                             "race_points", "cumulative_points")
 
 
+def title_decided(results: DataFrame, races: DataFrame) -> DataFrame:
+    """The race of each season after which its leader could no longer be caught.
+
+    That is the first race whose lead is greater than the most points that anyone took from the
+    later races, summed.  Seasons that stay open to the end have a row without a race.
+    """
+    scored = (championship_progression(results, races).where(F.col("race_year").isNotNull())
+              .select("race_year", "race_id", "round", "driver_id",
+                      F.coalesce("race_points", F.lit(0.0)).alias("points"),
+                      F.coalesce("cumulative_points", F.lit(0.0)).alias("total")))
+    in_order = Window.partitionBy("race_year").orderBy("round", "race_id")
+    later = in_order.rowsBetween(1, Window.unboundedFollowing)
+    held = (scored.groupBy("race_year", "race_id", "round").agg(F.max("points").alias("stake"))
+            .select("race_year", "race_id", "round", F.row_number().over(in_order).alias("number"),
+                    F.count("race_id").over(later).alias("races_left"),
+                    F.coalesce(F.sum("stake").over(later), F.lit(0.0)).alias("open_points")))
+    # A total stands until the driver's next race, so it is repeated for the races in between;
+    # before the first race it is 0.
+    of_driver = Window.partitionBy("race_year", "driver_id").orderBy("number")
+    last = F.col("number") + F.col("races_left")
+    stands = (scored.select("race_id", "driver_id", "total")
+              .join(held.select("race_year", "race_id", "number", "races_left"), "race_id")
+              .select("race_year", "driver_id", "total", "number",
+                      F.coalesce(F.lead("number").over(of_driver) - 1, last).alias("until"),
+                      F.lag("number").over(of_driver).isNull().alias("first")))
+    early = stands.where(F.col("first") & (F.col("number") > 1)).select(
+        "race_year", "driver_id", F.lit(0.0).alias("total"), F.lit(1).alias("number"),
+        (F.col("number") - 1).alias("until"))
+    after_race = stands.drop("first").unionByName(early).select(
+        "race_year", "driver_id", "total", F.explode(F.sequence("number", "until")).alias("number"))
+    best = Window.partitionBy("race_year", "number").orderBy(F.desc("total"), "driver_id")
+    leads = (after_race.withColumn("place", F.row_number().over(best)).where(F.col("place") <= 2)
+             .groupBy("race_year", "number")
+             .agg(F.min_by("driver_id", "place").alias("driver_id"),
+                  (F.max("total") - F.coalesce(F.max(F.when(F.col("place") == 2, F.col("total"))),
+                                               F.lit(0.0))).alias("lead")))
+    decided = (leads.join(held, ["race_year", "number"])
+               .where(F.col("lead") > F.col("open_points"))
+               .groupBy("race_year")
+               .agg(F.min_by(F.struct("race_id", "round", "driver_id", "lead", "races_left"),
+                             "number").alias("race")))
+    return held.select("race_year").distinct().join(decided, "race_year", "left").select(
+        "race_year", "race.*")
+
+
+def race_overtakes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """How often each driver passed others and was passed, with passes during stops apart.
+
+    A driver passes another at a lap when both have it and the lap before, and their order turns
+    round.  Only such pairs leave the join, never all pairs of a lap.
+    """
+    stops = pit_stops.select("race_id", "driver_id", "lap", F.lit(True).alias("stopped")).distinct()
+    laps = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    moves = (lap_times.select("race_id", "driver_id", "lap", F.col("position").alias("now"),
+                              F.when(F.lag("lap").over(laps) == F.col("lap") - 1,
+                                     F.lag("position").over(laps)).alias("before"))
+             .where(F.col("now").isNotNull() & F.col("before").isNotNull()))
+    a, b = moves.alias("a"), moves.join(stops, ["race_id", "driver_id", "lap"], "left").alias("b")
+    turned = a.join(b, (F.col("a.race_id") == F.col("b.race_id")) & (F.col("a.lap") == F.col("b.lap"))
+                    & (F.col("a.before") > F.col("b.before")) & (F.col("a.now") < F.col("b.now")))
+    kinds = ("passes", "passes_by_stop", "passed", "passed_by_stop")
+    stopped = F.col("b.stopped").isNotNull()
+
+    def side(driver: str, kind: str) -> Column:
+        return F.struct(F.col(driver).alias("driver_id"),
+                        F.when(stopped, f"{kind}_by_stop").otherwise(kind).alias("kind"))
+
+    counted = turned.select(F.col("a.race_id").alias("race_id"), F.inline(F.array(
+        side("a.driver_id", "passes"), side("b.driver_id", "passed"))))
+    drivers = lap_times.select("race_id", "driver_id", F.lit(None).cast("string").alias("kind"))
+    return drivers.unionByName(counted).groupBy("race_id", "driver_id").agg(
+        *[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds])
+
+
 def circuit_winners(results: DataFrame, races: DataFrame) -> DataFrame:
     """Wins per driver at each circuit, with the first and last winning season."""
     wins = results.where((F.col("position") == 1) & F.col("driver_id").isNotNull())

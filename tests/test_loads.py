@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from paddock import jobs
 from paddock.lakehouse import PRESENTATION, PROCESSED, Lakehouse
 from paddock.plans import racing
+from paddock.plans.audit import LOAD_COLUMNS, delivery_changes
+from paddock.plans.ingest import DATASET_SPECS, Batch, ingest
 from paddock.plans.pipeline import load_deliveries, run_delivery
 from paddock.schemas import DATASETS, line_schema
 from paddock.sources.deliveries import LineTables
@@ -109,3 +111,27 @@ def test_qualifying_pace(spark):
     got = {r.driver_id: (r.races, r.fastest_count, round(r.mean_gap_pct, 6))
            for r in racing.qualifying_pace_by_season(sessions, races).collect()}
     assert got == {1: (2, 1, 0.5), 2: (1, 1, 0.0), 3: (2, 1, 1.0)}
+
+
+def test_changes_of_each_delivery(spark, few_races, scratch):
+    lake = Lakehouse(spark, scratch, catalog=False)
+    lake.create_layers()
+    source, expected = LineTables(spark, few_races), {}
+    for name in ("drivers", "races", "results", "pit_stops"):
+        keys, before = DATASET_SPECS[name].keys, {}
+        for date in source.deliveries():
+            ingest(lake, source, name, Batch(date))
+            rows = [r.asDict() for r in lake.read(PROCESSED, name).drop(*LOAD_COLUMNS).collect()]
+            after = {tuple(r[k] for k in keys): r for r in rows if None not in [r[k] for k in keys]}
+            both = before.keys() & after.keys()
+            differing = {k: {c for c, v in after[k].items() if v != before[k][c]} for k in both}
+            changed = sum(map(bool, differing.values()))
+            expected[date, name] = (
+                len(after.keys() - both), len(before.keys() - both), changed, len(both) - changed,
+                sorted(set().union(*differing.values())))
+            before = after
+    got = {(r.file_date, r.table_name): tuple(r)[2:] for r in
+           delivery_changes(spark, source).collect()}
+    assert len(got) == 8 * 3
+    assert {k: got[k] for k in expected} == expected
+    assert any(v[2] for v in expected.values()) and any(v[3] for v in expected.values())

@@ -31,6 +31,8 @@ CASES = {
     "positions_gained": Q.POSITIONS_GAINED_SQL,
     "teammate_head_to_head": Q.TEAMMATE_HEAD_TO_HEAD_SQL,
     "championship_progression": Q.CHAMPIONSHIP_PROGRESSION_SQL,
+    "title_decided": Q.TITLE_DECIDED_SQL,
+    "race_overtakes": Q.RACE_OVERTAKES_SQL,
     "circuit_winners": Q.CIRCUIT_WINNERS_SQL,
     "driver_career_summary": Q.DRIVER_CAREER_SUMMARY_SQL,
     "results_lap_count_check": Q.RESULTS_LAP_COUNT_CHECK_SQL,

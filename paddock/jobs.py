@@ -18,6 +18,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.lakehouse import PRESENTATION, PROCESSED, Lakehouse
 from paddock.plans import analysis as A
@@ -406,6 +407,17 @@ def orphan_results_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _quarantine(spark, raw_dir, "orphan_results", rows)
 
 
+def standings_identity_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Season standings that add up different drivers or divide one driver."""
+    from paddock.plans.ingest import Batch, processed_rows
+    from paddock.plans.quality import standings_identity_check as f
+    source = LineTables(spark, raw_dir)
+    raced = source.lines("results").select("file_date", F.col("raceId").alias("race_id"),
+                                           F.col("driverId").alias("driver_id"))
+    return f(race_results(spark, raw_dir), raced,
+             processed_rows(source.lines("drivers"), "drivers", Batch("")))
+
+
 def lap_times_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     from paddock.plans.quality import lap_times_quarantine as f
     return _quarantine(spark, raw_dir, "lap_times", f(processed(spark, raw_dir, "lap_times")))
@@ -532,6 +544,26 @@ def start_history(spark: SparkSession, raw_dir: str, file_date: str = "2021-04-0
                     F.col(CHANGE).alias("change")))
 
 
+def first_driver_records(spark: SparkSession, raw_dir: str, folder: str | None = None,
+                         table: str = "first_driver_records") -> DataFrame:
+    """Every driver as first delivered, in a declared table that only takes drivers it lacks."""
+    from paddock.plans.ingest import Batch, processed_rows
+    source = LineTables(spark, raw_dir)
+    folder = folder or files.unique_child(f"{files.shared_root(spark)}/paddock", "first-records")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=folder, source="parquet", schema=FIRST_RECORD)
+    for d in source.deliveries():
+        rows = processed_rows(source.read("drivers", d), "drivers", Batch(d))
+        tables.insert_missing_rows(table, rows, ["driver_id"])
+    return spark.table(table)
+
+
+FIRST_RECORD = T.StructType([
+    T.StructField("driver_id", T.LongType()), T.StructField("name", T.StringType()),
+    T.StructField("dob", T.DateType()), T.StructField("nationality", T.StringType()),
+    T.StructField("file_date", T.StringType())])
+
+
 def driver_attribute_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every state of a driver's master data, with the deliveries between which it held."""
     from paddock.operators.periods import validity_periods

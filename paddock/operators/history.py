@@ -124,8 +124,7 @@ class KeyedChanges:
 
     def restore_missing(self, version: int, earlier: int) -> None:
         """Inserts rows of an ``earlier`` version whose key is missing, as ``version``."""
-        missing = self.as_of(earlier).join(self._state(version - 1).select(*self.keys), self.keys,
-                                           "left_anti")
+        missing = M.missing_rows(self._state(version - 1), self.as_of(earlier), self.keys)
         self._write(version, "RESTORE", missing.withColumn(CHANGE, F.lit("insert")))
 
     def expire(self, cutoff: datetime) -> None:

@@ -54,10 +54,14 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     return kept.unionByName(source.select(*target.columns))
 
 
+def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Source rows whose key the target lacks."""
+    return source.join(target.select(*keys), list(keys), "left_anti").select(*target.columns)
+
+
 def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Adds only source rows whose key the target lacks; matched rows are untouched."""
-    new = source.join(target.select(*keys), list(keys), "left_anti")
-    return target.unionByName(new.select(*target.columns))
+    return target.unionByName(missing_rows(target, source, keys))
 
 
 def merge_columns(target: DataFrame, source: DataFrame, keys: Sequence[str],

@@ -427,3 +427,23 @@ FROM sums
 UNION ALL SELECT 1, 'UPDATE', top_n, n, rescored FROM sums
 UNION ALL SELECT 2, 'DELETE', top_n, n - top_n, others FROM sums
 UNION ALL SELECT 3, 'RESTORE', top_n, n, rescored FROM sums"""
+
+FIRST_DRIVER_RECORDS_SQL = """
+SELECT driverId AS driver_id, name.forename || ' ' || name.surname AS name, dob, nationality, file_date
+FROM drivers QUALIFY row_number() OVER (PARTITION BY driverId ORDER BY file_date) = 1"""
+
+STANDINGS_IDENTITY_CHECK_SQL = "WITH " + RACE_RESULTS.replace(
+    "SELECT res.raceId AS race_id,", "SELECT res.driverId AS driver_id, res.raceId AS race_id,") + """,
+known AS (
+  SELECT race_year, driver_id, driver_name, driver_nationality, count(*) AS races,
+         CAST(sum(points) AS DOUBLE) AS points
+  FROM race_results GROUP BY ALL)
+SELECT race_year, driver_id, driver_name, driver_nationality,
+       count(*) OVER (PARTITION BY race_year, driver_name, driver_nationality) > 1 AS shared,
+       count(*) OVER (PARTITION BY race_year, driver_id) > 1 AS split, races, points
+FROM known QUALIFY shared OR split"""
+
+PROCESSED_QUALIFYING_SQL = f"""
+SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id,
+       constructorId AS constructor_id, number, position, q1, q2, q3, file_date
+FROM {QUALIFYING}"""

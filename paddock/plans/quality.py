@@ -4,7 +4,7 @@ changing the processed tables they read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.racing import LAP_TIME_PATTERN, lap_time_ms
@@ -57,3 +57,31 @@ def race_results_duplicate_keys(race_results: DataFrame) -> DataFrame:
     """(race_id, driver_name) pairs held by more than one race result."""
     return duplicate_keys(race_results.select("race_id", "driver_name"),
                           ["race_id", "driver_name"])
+
+
+def standings_identity_check(race_results: DataFrame, results: DataFrame,
+                             drivers: DataFrame) -> DataFrame:
+    """Standings rows that add up different drivers or hold only a part of one.
+
+    Standings know a driver by name and nationality.  ``results`` and ``drivers`` hold every
+    delivery's rows, which tell the driver that each race result was last built from.
+    """
+    known = drivers.select("file_date", "driver_id", F.col("name").alias("driver_name"),
+                           F.col("nationality").alias("driver_nationality")).distinct()
+    raced = results.select("file_date", "race_id", "driver_id").distinct()
+    rr, d = race_results.alias("rr"), known.alias("d")
+    same = F.col("rr.file_date") == F.col("d.file_date")
+    for column in ("driver_name", "driver_nationality"):
+        same &= F.col(f"rr.{column}").eqNullSafe(F.col(f"d.{column}"))
+    rows = (rr.join(d, same).select("rr.*", "d.driver_id")
+            .join(raced, ["file_date", "race_id", "driver_id"], "left_semi"))
+    name = ["driver_name", "driver_nationality"]
+
+    def several(*columns: str) -> Column:
+        return F.count(F.lit(1)).over(Window.partitionBy("race_year", *columns)) > 1
+
+    return (rows.groupBy("race_year", "driver_id", *name)
+            .agg(F.count(F.lit(1)).alias("races"), F.sum("points").cast("double").alias("points"))
+            .select("race_year", "driver_id", *name, several(*name).alias("shared"),
+                    several("driver_id").alias("split"), "races", "points")
+            .where(F.col("shared") | F.col("split")))

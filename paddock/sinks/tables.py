@@ -161,6 +161,15 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequen
     return touched
 
 
+def insert_missing_rows(table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Appends the rows whose key a declared table lacks; those that it has stay as they are.
+
+    ``rows`` need the table's columns, in any order.  Repeating it adds nothing.
+    """
+    M.check_unique_keys(rows, keys)
+    M.missing_rows(rows.sparkSession.table(table), rows, keys).write.insertInto(table)
+
+
 def merge_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str],
                 update: dict[str, Column], insert: dict[str, Column], partition_by: str,
                 staging_root: str, empty_target: Callable[[], DataFrame],

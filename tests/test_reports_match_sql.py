@@ -19,6 +19,10 @@ CASES = {
     "season_champions": Q.SEASON_CHAMPIONS_SQL,
     "calculated_race_results": Q.CALCULATED_RACE_RESULTS_SQL,
     "dominant_drivers": Q.DOMINANT_DRIVERS_SQL,
+    "dominant_drivers_2011_2020": Q.DOMINANT_DRIVERS_2011_2020_SQL,
+    "dominant_drivers_2001_2010": Q.DOMINANT_DRIVERS_2001_2010_SQL,
+    "dominant_teams_2011_2020": Q.DOMINANT_TEAMS_2011_2020_SQL,
+    "dominant_teams_2001_2020": Q.DOMINANT_TEAMS_2001_2020_SQL,
     "dominant_teams": Q.DOMINANT_TEAMS_SQL,
     "dominant_teams_to_2015": Q.DOMINANT_TEAMS_TO_2015_SQL,
     "driver_ranking": Q.DRIVER_RANKING_SQL,
@@ -56,6 +60,9 @@ CASES = {
     "lap_record_history": Q.LAP_RECORD_HISTORY_SQL,
     "race_entry_facts": Q.RACE_ENTRY_FACTS_SQL,
     "results_table_versions": Q.RESULTS_TABLE_VERSIONS_SQL,
+    "first_driver_records": Q.FIRST_DRIVER_RECORDS_SQL,
+    "standings_identity_check": Q.STANDINGS_IDENTITY_CHECK_SQL,
+    "ingest_qualifying": Q.PROCESSED_QUALIFYING_SQL,
 }
 
 SCALES = ("sf0.001", "odd")
@@ -66,5 +73,5 @@ SCALES = ("sf0.001", "odd")
 def test_report_matches_sql(spark, data_dir, scale, name):
     raw = f"{data_dir}/{scale}"
     df = getattr(jobs, name)(spark, raw)
-    cols = [c for c in df.columns if c not in ("created_date",)]
+    cols = [c for c in df.columns if c not in ("created_date", "ingestion_date", "data_source")]
     assert_same(df, duck(raw), CASES[name], cols)

@@ -7,8 +7,8 @@ none is left.  Characters outside the vocabulary become byte tokens.
 
 In these vocabularies no piece goes on past the end of a word, so each distinct word of an
 Arrow batch is encoded once, with the agendas of all words worked off side by side.  The
-``sentencepiece`` library encodes a part of every batch's words as a check; if it disagrees
-(a model that rewrites characters before encoding), it encodes that whole batch.
+``sentencepiece`` library encodes and decodes each of these words as a check; if it disagrees
+(a model that rewrites characters before encoding), its result holds for that whole batch.
 
 **Odd rows.**  A null text is an empty one, which has no tokens.  Repeated rows and null
 ids each give a row.
@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from paddock.llm.words import Merges, Words, joined, slices, split_before_spaces
 
 SPACE = "▁"  # stands for a space inside pieces
-#: One in so many of a batch's words is checked; longer words are merged one by one.
-CHECK_EVERY, LONG = 16, 500
+#: Longer words are merged one by one.
+LONG = 500
 
 
 class PieceTokens:
@@ -122,14 +122,9 @@ class PieceTokens:
         starts = np.concatenate([starts, starts[-1] + np.cumsum([len(r) for r in rest],
                                                                 dtype=np.int64)])
         # The library puts the first space itself.
-        def library(some: pa.Array) -> list[list[int]]:
-            return self.library.encode([w[1:] for w in some.to_pylist()], num_threads=1)
-
-        checked = np.arange(0, len(words), CHECK_EVERY)
-        own = [ids[starts[k]:starts[k + 1]].tolist() for k in checked]
-        if any(a != b for a, b, n in zip(own, library(words.take(pa.array(checked))),
-                                         lengths[checked].tolist(), strict=True) if n > 1):
-            every = library(words)
+        every = self.library.encode([w[1:] for w in words.to_pylist()], num_threads=1)
+        if any(a != b for a, b, n in zip(_lists(ids, starts), every, lengths.tolist(), strict=True)
+               if n > 1):
             ids = np.array([i for r in every for i in r], np.int64)
             starts = np.concatenate([[0], np.cumsum([len(r) for r in every], dtype=np.int64)])
         return ids, starts
@@ -143,12 +138,24 @@ class PieceTokens:
         words = self.words(texts)
         return words.place(*self.encode_words(words.distinct))
 
+    def decode_words(self, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
+        """The text of each word of :meth:`encode_words`, with the space before it."""
+        own = joined(self.text.take(pa.array(ids)), starts)
+        every = self.library.decode(_lists(ids, starts), num_threads=1)
+        texts = [b" " + t.encode() if b > a else b""
+                 for t, a, b in zip(every, starts[:-1].tolist(), starts[1:].tolist(), strict=True)]
+        return own if own.to_pylist() == texts else pa.array(texts, own.type)
+
     def decode(self, ids: Iterable[int]) -> str:
         """The text of these ids, without the space that encoding put before it."""
         data = b"".join(self.text[i].as_py() for i in ids)
         return data.decode("utf-8", "replace").removeprefix(" ")
 
 
+def _lists(ids: np.ndarray, starts: np.ndarray) -> list[list[int]]:
+    return pa.LargeListArray.from_arrays(pa.array(starts, pa.int64()), pa.array(ids)).to_pylist()
+
+
 @lru_cache(maxsize=2)
 def piece_tokens(model_file: str) -> PieceTokens:
     """One encoder per Python worker, which later tasks find warm."""
@@ -190,9 +197,8 @@ def digests(docs: DataFrame, model_file: str, id_col: str = "doc_id",
                 words = tokens.words(texts)
                 ids, starts = tokens.encode_words(words.distinct)
                 _, offsets = words.place(ids, starts)
-                taken = pa.array(ids)
-                listed = words.join(joined(tokens.decimals.take(taken), starts, ","), ",")
-                decoded = words.join(joined(tokens.text.take(taken), starts))
+                listed = words.join(joined(tokens.decimals.take(pa.array(ids)), starts, ","), ",")
+                decoded = words.join(tokens.decode_words(ids, starts))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(texts)),
                      # The space that encoding put before a text isn't part of it.

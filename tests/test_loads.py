@@ -135,3 +135,30 @@ def test_changes_of_each_delivery(spark, few_races, scratch):
     assert len(got) == 8 * 3
     assert {k: got[k] for k in expected} == expected
     assert any(v[2] for v in expected.values()) and any(v[3] for v in expected.values())
+
+
+def test_scores_merge_delivery_by_delivery(spark, few_races, loaded):
+    source, merged = LineTables(spark, few_races), {}
+    for date in source.deliveries():
+        def rows(name, key, date=date):
+            return {r[key]: r for r in source.read(name, date).collect()}
+
+        races, drivers, teams = (rows("races", "raceId"), rows("drivers", "driverId"),
+                                 rows("constructors", "constructorId"))
+        first = {}
+        for r in source.read("results", date).collect():
+            order = (r.resultId is None, r.resultId or 0)
+            if order < first.get((r.raceId, r.driverId), ((True, 1), None))[0]:
+                first[r.raceId, r.driverId] = (order, r)
+        for (race, driver), (_, r) in first.items():
+            if (r.position or 99) > 10 or race not in races or driver not in drivers \
+                    or r.constructorId not in teams:
+                continue
+            measures = (r.position, None if r.points is None else int(r.points), 11 - r.position)
+            team, year = (merged.get((driver, race)) or
+                          (teams[r.constructorId].name, races[race].year))[:2]
+            merged[driver, race] = (team, year, *measures, (driver, race) in merged)
+    got = {(r.driver_id, r.race_id): (r.team_name, r.race_year, r.position, r.points,
+                                      r.calculated_points, r.updated_date is not None)
+           for r in loaded.read(PRESENTATION, "calculated_race_results_merge").collect()}
+    assert got and got == merged

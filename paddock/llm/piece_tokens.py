@@ -20,6 +20,7 @@ import hashlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -123,10 +124,14 @@ class PieceTokens:
                                                                 dtype=np.int64)])
         # The library puts the first space itself.
         every = self.library.encode([w[1:] for w in words.to_pylist()], num_threads=1)
-        if any(a != b for a, b, n in zip(_lists(ids, starts), every, lengths.tolist(), strict=True)
-               if n > 1):
-            ids = np.array([i for r in every for i in r], np.int64)
-            starts = np.concatenate([[0], np.cumsum([len(r) for r in every], dtype=np.int64)])
+        theirs = np.fromiter(chain.from_iterable(every), np.int64)
+        ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, every), np.int64, len(every)))])
+        if not (np.array_equal(ids, theirs) and np.array_equal(starts, ends)):
+            # A lone space has a token here, but the library is given an empty text.
+            several = np.repeat(lengths > 1, np.diff(starts))
+            if not (np.array_equal(ids[several], theirs) and
+                    np.array_equal(np.diff(starts)[lengths > 1], np.diff(ends)[lengths > 1])):
+                ids, starts = theirs, ends
         return ids, starts
 
     def words(self, texts: pa.Array) -> Words:
@@ -141,10 +146,12 @@ class PieceTokens:
     def decode_words(self, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
         """The text of each word of :meth:`encode_words`, with the space before it."""
         own = joined(self.text.take(pa.array(ids)), starts)
-        every = self.library.decode(_lists(ids, starts), num_threads=1)
-        texts = [b" " + t.encode() if b > a else b""
-                 for t, a, b in zip(every, starts[:-1].tolist(), starts[1:].tolist(), strict=True)]
-        return own if own.to_pylist() == texts else pa.array(texts, own.type)
+        flat, bounds = ids.tolist(), starts.tolist()
+        every = self.library.decode([flat[a:b] for a, b in pairwise(bounds)], num_threads=1)
+        texts = pc.binary_join_element_wise(
+            pa.scalar(" ", pa.large_string()), pa.array(every, pa.large_string()),
+            pa.scalar("", pa.large_string())).cast(own.type)
+        return own if own.equals(texts) else pc.if_else(pa.array(np.diff(starts) > 0), texts, own)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of these ids, without the space that encoding put before it."""
@@ -152,10 +159,6 @@ class PieceTokens:
         return data.decode("utf-8", "replace").removeprefix(" ")
 
 
-def _lists(ids: np.ndarray, starts: np.ndarray) -> list[list[int]]:
-    return pa.LargeListArray.from_arrays(pa.array(starts, pa.int64()), pa.array(ids)).to_pylist()
-
-
 @lru_cache(maxsize=2)
 def piece_tokens(model_file: str) -> PieceTokens:
     """One encoder per Python worker, which later tasks find warm."""

@@ -117,7 +117,9 @@ def close_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
     same = ((left.tag == right.tag) & (left.value == right.value)
             & (_apart("src", "dst") <= distance)
             & ((left.tag >= 0) | (F.col("src") < F.col("dst"))))
-    return left.join(right, same).select("src", "dst")
+    # The index has dozens of entries a fingerprint, far more than the size that Spark expects from
+    # the table it is made of, so neither side may be sent whole to every executor.
+    return left.join(right.hint("merge"), same).select("src", "dst")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

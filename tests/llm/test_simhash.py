@@ -61,3 +61,9 @@ def test_every_close_pair_is_found_at_any_distance(spark):
         found = {frozenset(r) for r in S.close_pairs(table, distance).collect()}
         assert found == {frozenset((a, b)) for a in signed for b in signed
                          if a != b and ((a ^ b) % 2**64).bit_count() <= distance}
+
+
+def test_the_index_is_never_gathered_in_one_process(spark):
+    prints = spark.range(100).withColumnRenamed("id", "fp")
+    plan = S.close_pairs(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -1,5 +1,8 @@
 """Whole loads: repeats, new deliveries and streams end with the same tables."""
 
+import shutil
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ from paddock.plans.audit import LOAD_COLUMNS, delivery_changes
 from paddock.plans.ingest import DATASET_SPECS, Batch, ingest
 from paddock.plans.pipeline import load_deliveries, run_delivery
 from paddock.schemas import DATASETS, line_schema
+from paddock.session import at_once
+from paddock.sinks import files
 from paddock.sources.deliveries import LineTables
 from paddock.streaming.deliveries import start_driver_standings
 from paddock.streaming.leaderboard import leaderboard, start_lap_leaderboard
@@ -50,7 +55,10 @@ def loaded(spark, few_races, tmp_path_factory):
     return lake
 
 
-def test_a_repeated_delivery_changes_no_standings(spark, few_races, loaded):
+def test_a_repeated_delivery_changes_no_standings(spark, few_races, loaded, scratch):
+    # A copy, since the repeat sets update times that other tests look at.
+    loaded = Lakehouse(spark, shutil.copytree(loaded.root, f"{scratch}/lake"), catalog=False)
+
     def merged():
         return sorted(tuple(r) for r in loaded.read(PRESENTATION, "calculated_race_results_merge")
                       .select("driver_id", "race_id", "points").collect())
@@ -61,6 +69,20 @@ def test_a_repeated_delivery_changes_no_standings(spark, few_races, loaded):
     assert scores and merged() == scores
 
 
+def test_tables_loaded_side_by_side_share_a_generation(spark, scratch, monkeypatch):
+    lake, read = Lakehouse(spark, scratch, catalog=False), files.read_text
+
+    def slow(*args):
+        found = read(*args)
+        time.sleep(0.2)
+        return found
+
+    monkeypatch.setattr(files, "read_text", slow)
+    lake.create_layers()
+    paths = at_once(spark, *[lambda: lake.layer_path(PROCESSED)] * 8)
+    assert len(set(paths)) == 1
+
+
 def test_only_new_deliveries_are_loaded(spark, few_races, loaded, scratch):
     lake = Lakehouse(spark, scratch, catalog=False)
     log = jobs.load_new_deliveries(spark, few_races, lake=lake).collect()

@@ -10,7 +10,7 @@ from paddock import jobs
 from paddock.lakehouse import PRESENTATION, PROCESSED, Lakehouse
 from paddock.plans import racing
 from paddock.plans.audit import LOAD_COLUMNS, delivery_changes
-from paddock.plans.ingest import DATASET_SPECS, Batch, ingest
+from paddock.plans.ingest import DATASET_SPECS, Batch, fact_rows, ingest
 from paddock.plans.pipeline import load_deliveries, run_delivery
 from paddock.schemas import DATASETS, line_schema
 from paddock.session import at_once
@@ -92,6 +92,15 @@ def test_only_new_deliveries_are_loaded(spark, few_races, loaded, scratch):
     assert _standings(lake) == _standings(loaded)
 
 
+def test_facts_are_shuffled_once_before_they_are_stored(spark, few_races, scratch):
+    lake = Lakehouse(spark, scratch, catalog=False)
+    for name in ("results", "pit_stops", "lap_times", "qualifying"):
+        rows = fact_rows(lake, LineTables(spark, few_races).read(name, "2021-03-21"), name,
+                         Batch("2021-03-21"))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1, name
+
+
 def test_streams_end_where_batches_do(spark, few_races, loaded, scratch):
     source = LineTables(spark, few_races)
     lake = Lakehouse(spark, f"{scratch}/lake", catalog=False)

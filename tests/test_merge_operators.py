@@ -61,3 +61,17 @@ def test_keep_first_groups_nulls_and_prefers_real_ids(spark):
                                "rid int, race int, drv int")
     out = M.keep_first(df, ["race", "drv"], [F.col("rid").asc_nulls_last()])
     assert rows(out, "rid", "race", "drv") == sorted([(3, 1, 1), (None, None, None)], key=str)
+
+
+def test_upsert_within_partitions(spark):
+    target = spark.createDataFrame(
+        [(0, 1, "a"), (0, 1, "b"), (0, 2, "c"), (1, 9, "d"), (-1, None, "e")], "p int, k int, v string")
+    source = spark.createDataFrame([(0, 1, "A"), (1, 8, "D"), (-1, None, "E"), (-1, None, "F")],
+                                   "p int, k int, v string")
+
+    def values(**options):
+        return sorted(r.v for r in M.upsert_within(target, source, ["k"], "p", **options).collect())
+
+    assert values() == sorted(r.v for r in M.upsert(target, source, ["k"]).collect())
+    assert values() == ["A", "D", "E", "F", "c", "d", "e"]
+    assert values(match_nulls=True) == ["A", "D", "E", "F", "c", "d"]

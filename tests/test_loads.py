@@ -10,7 +10,7 @@ from paddock import jobs
 from paddock.lakehouse import PRESENTATION, PROCESSED, Lakehouse
 from paddock.plans import racing
 from paddock.plans.audit import LOAD_COLUMNS, delivery_changes
-from paddock.plans.ingest import DATASET_SPECS, Batch, fact_rows, ingest
+from paddock.plans.ingest import DATASET_SPECS, Batch, fact_rows, ingest, processed_rows
 from paddock.plans.pipeline import load_deliveries, run_delivery
 from paddock.schemas import DATASETS, line_schema
 from paddock.session import at_once
@@ -92,6 +92,25 @@ def test_only_new_deliveries_are_loaded(spark, few_races, loaded, scratch):
     assert _standings(lake) == _standings(loaded)
 
 
+def test_whole_races_are_replaced_in_few_folders(spark, few_races):
+    source, stored = LineTables(spark, few_races), {}
+    for date in source.deliveries():
+        rows = processed_rows(source.read("results", date), "results", Batch(date)).collect()
+        races = {}
+        for r in rows:
+            races.setdefault(r.race_id, []).append((r.result_id, r.driver_id, r.position, date))
+        stored |= races
+    found = jobs.results_overwrite_races(spark, few_races)
+    got = {}
+    for r in found.collect():
+        got.setdefault(r.race_id, []).append((r.result_id, r.driver_id, r.position, r.file_date))
+    assert {k: sorted(v, key=str) for k, v in got.items()} == {
+        k: sorted(v, key=str) for k, v in stored.items()}
+    # Neighbouring races share a folder, so many races don't make many folders.
+    folders = {f.rsplit("/", 1)[0] for f in found.inputFiles()}
+    assert len(got) > 3 and len(folders) == len({r // 256 for r in got})
+
+
 def test_facts_are_shuffled_once_before_they_are_stored(spark, few_races, scratch):
     lake = Lakehouse(spark, scratch, catalog=False)
     for name in ("results", "pit_stops", "lap_times", "qualifying"):

@@ -64,6 +64,20 @@ def _csv_lines(feed: FeedFolders, dataset: str, file_date: str) -> tuple[DataFra
                         _unreadable(schema, plain, F.col("typed")).alias("unreadable")), found
 
 
+def tallies(lines: DataFrame) -> DataFrame:
+    """``kind, column, count``: in how many lines a column is present or unreadable, and all lines.
+
+    Most lines are alike, so they are counted before their columns become rows.
+    """
+    def marked(kind: str) -> Column:
+        return F.transform(kind, lambda c: F.struct(F.lit(kind).alias("kind"), c.alias("column")))
+
+    line = F.array(F.struct(F.lit("line").alias("kind"), F.lit("").alias("column")))
+    marks = F.concat(line, marked("present"), marked("unreadable"))
+    return (lines.groupBy("present", "unreadable").count().select("count", F.inline(marks))
+            .groupBy("kind", "column").agg(F.sum("count").alias("count")))
+
+
 def file_issues(feed: FeedFolders, dataset: str, file_date: str) -> list[tuple[str, str, int]]:
     """(column, issue, affected lines) of one dataset in one delivery.
 
@@ -76,14 +90,8 @@ def file_issues(feed: FeedFolders, dataset: str, file_date: str) -> list[tuple[s
         lines = _json_lines(feed, dataset, file_date)
     else:
         lines, order = _csv_lines(feed, dataset, file_date)
-    def marked(kind: str) -> Column:
-        return F.transform(kind, lambda c: F.struct(F.lit(kind).alias("kind"), c.alias("column")))
-
-    line = F.array(F.struct(F.lit("line").alias("kind"), F.lit("").alias("column")))
-    marks = F.concat(line, marked("present"), marked("unreadable"))
     # One row per column name found in the files.
-    counts = {(r.kind, r.column): r["count"] for r in
-              lines.select(F.inline(marks)).groupBy("kind", "column").count().collect()}
+    counts = {(r.kind, r.column): r["count"] for r in tallies(lines).collect()}
     total = counts.pop(("line", ""), 0)
     if not total:
         return []

@@ -7,7 +7,7 @@ from frames import spark_rows
 from paddock import jobs
 from paddock.lakehouse import PROCESSED, Lakehouse
 from paddock.plans.explore import value_profile
-from paddock.plans.feed_check import feed_issues
+from paddock.plans.feed_check import feed_issues, tallies
 from paddock.schemas import DATASETS, SOURCE_SCHEMAS
 from paddock.sinks.feeds import write_feed
 from paddock.sources.deliveries import FeedFolders, LineTables, register_raw_tables
@@ -104,3 +104,13 @@ def test_faulty_files_are_found(spark, raw, feed, scratch):
         ("pit_stops", "duration", "missing", m), ("pit_stops", "weather", "extra", m),
         ("pit_stops", "stop", "unreadable", m), ("lap_times", "position", "unreadable", 20),
         ("lap_times", "_c6", "extra", 20), ("drivers", "dob", "unreadable", d)}
+
+
+def test_lines_are_counted_before_their_columns_become_rows(spark):
+    lines = spark.createDataFrame([(["a", "b"], []), (["a", "b"], ["b"]), (["a"], []), (["a"], [])],
+                                  "present array<string>, unreadable array<string>")
+    found = tallies(lines)
+    assert {tuple(r) for r in found.collect()} == {
+        ("line", "", 4), ("present", "a", 4), ("present", "b", 2), ("unreadable", "b", 1)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 2 and plan.index("Generate") < plan.rindex("Aggregate")

@@ -111,6 +111,25 @@ def test_whole_races_are_replaced_in_few_folders(spark, few_races):
     assert len(got) > 3 and len(folders) == len({r // 256 for r in got})
 
 
+def test_reports_load_only_the_tables_they_read(spark, few_races, scratch, monkeypatch):
+    read, loaded = LineTables.read, []
+
+    def noted(source, dataset, date):
+        loaded.append(dataset)
+        return read(source, dataset, date)
+
+    monkeypatch.setattr(LineTables, "read", noted)
+    # A folder of its own, for which nothing is loaded yet.
+    folder = shutil.copytree(few_races, f"{scratch}/raw")
+    for job, datasets in ((jobs.races_2019_early_rounds, {"races"}),
+                          (jobs.teammate_head_to_head, {"results"}),
+                          (jobs.race_results, {"circuits", "races", "constructors", "drivers", "results"}),
+                          (jobs.title_decided, set())):
+        loaded.clear()
+        job(spark, folder).collect()
+        assert set(loaded) == datasets
+
+
 def test_facts_are_shuffled_once_before_they_are_stored(spark, few_races, scratch):
     lake = Lakehouse(spark, scratch, catalog=False)
     for name in ("results", "pit_stops", "lap_times", "qualifying"):

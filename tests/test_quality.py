@@ -18,6 +18,19 @@ def test_lap_counts_of_timed_races_only(spark):
     assert results_lap_count_check(results, laps.limit(0)).isEmpty()
 
 
+def test_laps_are_counted_before_they_are_shuffled(spark):
+    driven = [0, 1, 1, 63, 64, 65, 127, 128, 1000, -1, None]
+    laps = spark.createDataFrame([(1, 10, lap) for lap in driven] + [(1, 11, None)],
+                                 "race_id long, driver_id long, lap int")
+    results = spark.createDataFrame([(1, 1, 10, 5), (2, 1, 11, 5)],
+                                    "result_id long, race_id long, driver_id long, laps int")
+    found = results_lap_count_check(results, laps)
+    assert sorted(r.lap_rows for r in found.collect()) == [0, len(set(driven)) - 1]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "lap#" not in "".join(
+        line for line in plan.splitlines() if "Exchange" in line)
+
+
 def test_odd_time_texts(spark):
     laps = spark.createDataFrame(
         [(1, "1:23.456", 83456), (2, "1:23.456\n", 83456), (3, "9" * 20 + ":00.000", 1),

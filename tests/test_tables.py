@@ -89,3 +89,13 @@ def test_a_partition_gets_few_files(spark, place):
     tables.overwrite(many, place[0], "p")
     assert all(len([f for f in os.listdir(f"{place[0]}/p={p}") if f.endswith(".parquet")]) == 1
                for p in range(8))
+
+
+def test_few_tasks_list_many_partitions(spark, place):
+    tables.overwrite(spark.range(100).select(F.col("id").alias("k"), F.col("id").alias("p")), place[0], "p")
+    spark.sparkContext.setJobGroup("listing", "")
+    assert len(tables.read(spark, place[0]).columns) == 2
+    spark.sparkContext.setJobGroup("", "")
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert stages and max(status.getStageInfo(s).numTasks for s in stages) <= 64

@@ -231,3 +231,17 @@ def test_scores_merge_delivery_by_delivery(spark, few_races, loaded):
                                       r.calculated_points, r.updated_date is not None)
            for r in loaded.read(PRESENTATION, "calculated_race_results_merge").collect()}
     assert got and got == merged
+
+
+def test_laps_are_stored_by_fewer_races_than_results(spark, scratch):
+    lake = Lakehouse(spark, scratch, catalog=False)
+
+    def partitions(dataset):
+        lines = spark.createDataFrame([(1,), (1000,)], "raceId long")
+        for f in line_schema(dataset):
+            if f.name != "raceId":
+                lines = lines.withColumn(f.name, F.lit(None).cast(f.dataType))
+        rows = fact_rows(lake, lines, dataset, Batch("2021-03-21"))
+        return rows.select("race_bucket").distinct().count()
+
+    assert [partitions(d) for d in ("results", "pit_stops", "qualifying", "lap_times")] == [1, 1, 1, 2]

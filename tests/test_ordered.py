@@ -2,7 +2,7 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from paddock.operators.ordered import with_rank, with_running_sum
+from paddock.operators.ordered import blocks_around, blocks_within, with_rank, with_running_sum
 from paddock.plans.presentation import of_seasons
 
 
@@ -28,6 +28,21 @@ def test_running_sum_carries_over_blocks_and_null_groups(spark):
         assert r["total"] == sums[r["n"] or 0]
 
 
+def test_few_blocks_make_up_a_long_stretch(spark):
+    stretches = [(a, b) for a in range(1, 20) for b in range(a, 20)] + [(3, 1_000_000)]
+    df = spark.createDataFrame(stretches, "a long, b long")
+    got = df.select("a", "b", blocks_within(F.col("a"), F.col("b")).alias("blocks")).collect()
+    around = {r.n: set(map(tuple, r.blocks)) for r in spark.range(1, 20).select(
+        F.col("id").alias("n"), blocks_around(F.col("id"), F.lit(1_000_000)).alias("blocks")).collect()}
+    assert len(got) == len(stretches)
+    for r in got:
+        blocks = list(map(tuple, r.blocks))
+        assert len(blocks) <= 2 * (r.b - r.a + 1).bit_length()
+        assert sum(2 ** level for level, _ in blocks) == r.b - r.a + 1
+        for n, holding in around.items():
+            assert len(holding & set(blocks)) == (r.a <= n <= r.b)
+
+
 def test_season_filter_reaches_the_scan(spark, scratch):
     path = f"{scratch}/rows"
     (spark.createDataFrame([(2019,), (2020,), (2021,), (None,)], "race_year int")

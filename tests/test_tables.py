@@ -99,3 +99,10 @@ def test_few_tasks_list_many_partitions(spark, place):
     status = spark.sparkContext.statusTracker()
     stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
     assert stages and max(status.getStageInfo(s).numTasks for s in stages) <= 64
+
+
+def test_stored_files_are_compressed_well(spark, place):
+    _upsert(spark, place, [(1, 1, "a")])
+    _upsert(spark, place, [(1, 1, "b"), (2, 2, "c")])
+    names = [f for _, _, found in os.walk(place[0]) for f in found if f.startswith("part-")]
+    assert names and all(f.endswith(".zstd.parquet") for f in names)

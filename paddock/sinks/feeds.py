@@ -14,15 +14,18 @@ ROWS_PER_DOCUMENT = 100_000
 
 
 def write_feed(lines: DataFrame, feed: FeedFolders, dataset: str, file_date: str,
-               null_fields: bool = False, rows_per_document: int = ROWS_PER_DOCUMENT) -> None:
+               null_fields: bool = False, rows_per_document: int = ROWS_PER_DOCUMENT,
+               compression: str = "none") -> None:
     """Writes one delivery's lines of a dataset into the folder of its date.
 
-    ``null_fields`` keeps JSON fields without a value, which are left out otherwise.
+    ``null_fields`` keeps JSON fields without a value, which are left out otherwise.  Files are
+    plain unless a ``compression`` such as gzip is named; :class:`FeedFolders` reads either.
     """
     spec, path = FEED_FILES[dataset], feed.path(dataset, file_date)
     keep = {"ignoreNullFields": str(not null_fields).lower()}
     if not spec.multi_line:
-        lines.write.mode("overwrite").format(spec.fmt).options(**spec.writing, **keep).save(path)
+        (lines.write.mode("overwrite").format(spec.fmt)
+         .options(**spec.writing, **keep, compression=compression).save(path))
         return
     documents = -(-lines.count() // rows_per_document) or 1
     row = F.struct(*[F.col(f"`{c}`") for c in lines.columns])
@@ -30,4 +33,4 @@ def write_feed(lines: DataFrame, feed: FeedFolders, dataset: str, file_date: str
     (lines.select(number.alias("document"), row.alias("row"))
      .groupBy("document").agg(F.collect_list("row").alias("rows"))
      .select(F.to_json("rows", {"pretty": "true", **keep}))
-     .write.mode("overwrite").option("maxRecordsPerFile", 1).text(path))
+     .write.mode("overwrite").option("maxRecordsPerFile", 1).text(path, compression=compression))

@@ -1,5 +1,7 @@
 """Feed files read back to the lines they were written from, and faulty files are found out."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +49,16 @@ def test_odd_texts_survive(spark, scratch, dataset):
     assert sorted(map(repr, back.collect())) == sorted(map(repr, lines.collect()))
 
 
+@pytest.mark.parametrize("dataset", ["circuits", "results", "lap_times", "qualifying"])
+def test_compressed_files_hold_the_same_lines(spark, scratch, dataset):
+    feed, lines = FeedFolders(spark, scratch), _odd_lines(spark, dataset)
+    write_feed(lines, feed, dataset, DATE, rows_per_document=7, compression="gzip")
+    written = list(Path(feed.path(dataset, DATE)).glob("part-*"))
+    assert written and all(p.suffix == ".gz" for p in written)
+    back = feed.read(dataset, DATE).drop("file_date")
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, lines.collect()))
+
+
 @pytest.fixture(scope="module")
 def feed(spark, raw, tmp_path_factory):
     feed, source = FeedFolders(spark, str(tmp_path_factory.mktemp("feed"))), LineTables(spark, raw)
